@@ -15,14 +15,6 @@ from farebook.functions.columns import filled, first_ticket_order, is_approved,
 from farebook.schema import BOOKING_KEYS, FILL_VALUE, LEG_KEYS, STATUS_APPROVED, STATUS_CANCELED
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def fill_destination(sales: DataFrame, fill: str = FILL_VALUE) -> DataFrame:
     """Replace a NULL destination with the fill value; other values stay exactly as stored."""
     return sales.withColumn("destination", filled("destination", fill))

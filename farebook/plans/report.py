@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from farebook.schema import REPORT_COLUMNS
 
 
-def purchase_report(purchases: DataFrame, customer_dim: DataFrame, min_year: int = 2024) -> DataFrame:
+def purchase_report(purchases: DataFrame, customer_dim: DataFrame, min_year: int | None = 2024) -> DataFrame:
     """Purchases dated on or after 1 January of `min_year`, left-joined to the dimension.
 
     The year test compares dates, so it reaches the Parquet scan as a pushed filter; labels were
     computed on all history before the filter. A customer present k times in the dimension gives
-    k rows; no match or a NULL customer gives one row with a NULL band.
+    k rows; no match or a NULL customer gives one row with a NULL band. With `min_year` None
+    every purchase row is reported, undated ones included.
     """
-    facts = purchases.where(F.col("purchase_date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
+    facts = purchases
+    if min_year is not None:
+        facts = purchases.where(F.col("purchase_date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
     bands = customer_dim.select(F.col("customer_id").alias("_c_customer_id"), "age_band")
     j = facts.join(bands, facts["customer_id"] == bands["_c_customer_id"], "left")
     return j.select(*REPORT_COLUMNS)
