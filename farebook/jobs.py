@@ -8,6 +8,9 @@ session catalog and return the rows read back.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,10 @@ from farebook.plans import ingest as ingest_plans
 from farebook.plans import purchases as purchase_plans
 from farebook.plans.report import purchase_report as report_plan
 from farebook.sources import landed
-from farebook.sources.tables import read_table
+from farebook.plans import customers as customer_plans
+from farebook.plans import refresh as refresh_plans
+from farebook.sources.tables import read_table, state_root
+from farebook.streaming import jobs as stream_jobs
 
 
 def _tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +39,21 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_lines")
 
 
+def _updates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "profile_updates")
+
+
+def job_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Folder for one job's checkpoints and outputs over one input folder, under the shared
+    state root, so runs over different inputs never share state."""
+    tag = hashlib.sha1(posixpath.abspath(folder).encode()).hexdigest()[:12]
+    return posixpath.join(state_root(spark), "farebook", job, tag)
+
+
+# Cutoff separating the starting state from the newly landed tickets in the refresh jobs.
+DEFAULT_CUTOFF = "2025-07-01 00:00:00"
+
+
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_ops.customer_purchase_counts(ticket_ops.booking_net_status(_tickets(spark, folder)))
 
@@ -274,4 +295,112 @@ def ingest_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_plans.ingest_customer_files(spark, _lines(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+# --- register changes and refreshes --------------------------------------------------------
+
+
+def customer_dim_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after applying the change feed, published."""
+    return customer_plans.customer_dim_upsert(spark, _profiles(spark, folder), _updates(spark, folder))
+
+
+def customer_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer change as a validity interval, published."""
+    return customer_plans.customer_dim_history(spark, _updates(spark, folder))
+
+
+def incremental_purchase_refresh(
+    spark: SparkSession, folder: str, start_cutoff: str = DEFAULT_CUTOFF, end_cutoff: str | None = None
+) -> DataFrame:
+    """Purchases table brought from `start_cutoff` to `end_cutoff` (None: all tickets) by
+    relabelling only the customers with newly landed tickets."""
+    path = posixpath.join(job_folder(spark, "incremental_purchase_refresh", folder), f"purchases-{start_cutoff[:10]}")
+    return refresh_plans.incremental_purchase_refresh(spark, _tickets(spark, folder), path, start_cutoff, end_cutoff)
+
+
+def relabel_diff(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Purchase rows added, removed, relabelled or recounted by tickets landed after `cutoff`."""
+    return refresh_plans.relabel_diff(_tickets(spark, folder), cutoff)
+
+
+def report_export_by_month(spark: SparkSession, folder: str, min_year: int = 2024) -> DataFrame:
+    """The purchase report written split by purchase month, read back."""
+    out = posixpath.join(job_folder(spark, "report_export_by_month", folder), "report")
+    return refresh_plans.export_report_by_month(spark, purchase_report(spark, folder, min_year), out)
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str, min_year: int = 2024) -> DataFrame:
+    """Landed CSV lines to the purchases and customer tables and the report."""
+    return refresh_plans.end_to_end_refresh(spark, _lines(spark, folder), "farebook_refresh", min_year)
+
+
+def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sales files ingested once each across runs that may stop and restart."""
+    return refresh_plans.resume_file_ingest(spark, _lines(spark, folder), job_folder(spark, "resume_file_ingest", folder))
+
+
+# --- streams --------------------------------------------------------------------------------
+
+
+def _ticket_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_jobs.stream_table(spark, folder, "tickets")
+
+
+def stream_ticket_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale id emitted once from the ticket stream."""
+    return stream_jobs.stream_ticket_dedup(spark, _ticket_stream(spark, folder), job_folder(spark, "stream_ticket_dedup", folder))
+
+
+def stream_late_ticket_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for tickets that arrive long after their purchase date."""
+    return stream_jobs.stream_late_ticket_alerts(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_late_ticket_alerts", folder)
+    )
+
+
+def stream_customer_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running approved and cancelled rows per customer."""
+    return stream_jobs.stream_customer_ticket_counts(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_customer_ticket_counts", folder)
+    )
+
+
+def stream_daily_landed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving rows per landing day and status."""
+    return stream_jobs.stream_daily_landed_counts(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_daily_landed_counts", folder)
+    )
+
+
+def stream_customer_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity sessions of each customer's arriving rows."""
+    return stream_jobs.stream_customer_activity_sessions(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_customer_activity_sessions", folder)
+    )
+
+
+def stream_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension kept current from the change-feed stream."""
+    updates = stream_jobs.stream_table(spark, folder, "profile_updates")
+    return stream_jobs.stream_profile_upsert(
+        spark, _profiles(spark, folder), updates, job_folder(spark, "stream_profile_upsert", folder)
+    )
+
+
+def stream_purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled purchases kept current from the ticket stream."""
+    return stream_jobs.stream_purchase_labels(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_purchase_labels", folder)
+    )
+
+
+def stream_ticket_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed sales files parsed as they arrive."""
+    lines = stream_jobs.stream_table(spark, folder, "landed_lines")
+    return stream_jobs.stream_ticket_ingest(spark, lines, job_folder(spark, "stream_ticket_ingest", folder))
+
+
+__all__ = [
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_") and name != "job_folder"
+]

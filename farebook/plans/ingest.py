@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebook.schema import DEFAULT_DATABASE
 from farebook.sources.landed import (
@@ -13,6 +17,7 @@ from farebook.sources.landed import (
     parse_customer_lines,
     parse_sales_lines,
 )
+from farebook.sources.keyed_table import exists
 from farebook.sources.tables import publish_table
 
 QUARANTINE_COLUMNS = (("file_path", "STRING"), ("line_number", "BIGINT"), ("line", "STRING"), ("reason", "STRING"))
@@ -23,6 +28,11 @@ def _columns(types: dict[str, str]):
 
 
 SALES_ROW_COLUMNS = _columns(SALES_TYPES)
+_SPARK_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "date": T.DateType(), "string": T.StringType()}
+LANDED_SALES_SCHEMA = T.StructType(
+    [T.StructField(c, _SPARK_TYPES[t]) for c, t in SALES_TYPES.items()]
+    + [T.StructField("file_path", T.StringType()), T.StructField("line_number", T.LongType())]
+)
 CUSTOMER_ROW_COLUMNS = _columns(CUSTOMERS_TYPES)
 
 
@@ -46,3 +56,28 @@ def ingest_customer_files(
     parsed = parse_customer_lines(lines)
     publish_table(spark, bad_lines(parsed), database, f"{table}_quarantine", QUARANTINE_COLUMNS)
     return publish_table(spark, good_rows(parsed, CUSTOMERS_TYPES), database, table, CUSTOMER_ROW_COLUMNS)
+
+
+def write_parsed_files(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Parse whole landed sales files and replace their partitions in the rows and quarantine
+    tables (partitioned by a 64-bit hash of the path), so a file written twice is held once."""
+    parsed = parse_sales_lines(lines).withColumn("file_id", F.xxhash64("file_path"))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        good_rows(parsed, SALES_TYPES).withColumn("file_id", F.xxhash64("file_path")).write.mode(
+            "overwrite"
+        ).partitionBy("file_id").parquet(posixpath.join(folder, "tickets"))
+        bad_lines(parsed).withColumn("file_id", F.xxhash64("file_path")).write.mode("overwrite").partitionBy(
+            "file_id"
+        ).parquet(posixpath.join(folder, "quarantine"))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_parsed_files(spark: SparkSession, folder: str) -> DataFrame:
+    path = posixpath.join(folder, "tickets")
+    if not exists(spark, path):
+        return spark.createDataFrame([], LANDED_SALES_SCHEMA)
+    stored = T.StructType(list(LANDED_SALES_SCHEMA.fields) + [T.StructField("file_id", T.LongType())])
+    return spark.read.schema(stored).parquet(path).drop("file_id")
