@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.operators import analytics, quality
+from farebook.operators import accounts, analytics, approx, quality, sampling
 from farebook.operators import customers as cust_ops
 from farebook.operators import tickets as ticket_ops
 from farebook.plans import ingest as ingest_plans
@@ -399,6 +399,34 @@ def stream_ticket_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.stream_ticket_ingest(spark, lines, job_folder(spark, "stream_ticket_ingest", folder))
 
 
+# --- estimates, samples and linked accounts -------------------------------------------------
+
+
+def approx_distinct_buyers_by_destination_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per destination and month (within 5%)."""
+    return approx.approx_distinct_buyers(_tickets(spark, folder))
+
+
+def approx_leg_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of approved tickets per leg, per channel."""
+    return approx.approx_leg_size_quantiles(_tickets(spark, folder))
+
+
+def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations carrying at least 1% of ticket rows."""
+    return approx.heavy_destinations(_tickets(spark, folder))
+
+
+def stratified_customer_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded 1% sample of the customer dimension within every age band."""
+    return sampling.stratified_sample(cust_ops.customer_dim(_profiles(spark, folder)), fraction, seed)
+
+
+def shared_booking_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of customer accounts linked through shared booking references."""
+    return accounts.shared_booking_accounts(spark, _tickets(spark, folder))
+
+
 __all__ = [
     name
     for name, value in list(globals().items())

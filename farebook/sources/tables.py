@@ -39,13 +39,24 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a fresh folder under the state root and read it back, cutting lineage.
 
     Used where an iterative job would otherwise grow its plan with every round; unlike a local
-    checkpoint the data survives the loss of an executor.
+    checkpoint the data survives the loss of an executor. The folder is returned as the
+    DataFrame's `input_files()` and can be dropped with `drop_materialized` once unused.
     """
     path = new_state_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def drop_materialized(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the folder that `materialize` wrote for `df` in this run."""
+    folders = {posixpath.dirname(f) for f in df.inputFiles()}
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(conf).delete(p, True)
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     return posixpath.join(warehouse_root(spark), f"{database}.db", table)
 
