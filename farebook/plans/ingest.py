@@ -62,17 +62,10 @@ def write_parsed_files(spark: SparkSession, lines: DataFrame, folder: str) -> No
     """Parse whole landed sales files and replace their partitions in the rows and quarantine
     tables (partitioned by a 64-bit hash of the path), so a file written twice is held once."""
     parsed = parse_sales_lines(lines).withColumn("file_id", F.xxhash64("file_path"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        good_rows(parsed, SALES_TYPES).withColumn("file_id", F.xxhash64("file_path")).write.mode(
-            "overwrite"
-        ).partitionBy("file_id").parquet(posixpath.join(folder, "tickets"))
-        bad_lines(parsed).withColumn("file_id", F.xxhash64("file_path")).write.mode("overwrite").partitionBy(
-            "file_id"
-        ).parquet(posixpath.join(folder, "quarantine"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for rows, name in ((good_rows(parsed, SALES_TYPES), "tickets"), (bad_lines(parsed), "quarantine")):
+        rows.withColumn("file_id", F.xxhash64("file_path")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("file_id").parquet(posixpath.join(folder, name))
 
 
 def read_parsed_files(spark: SparkSession, folder: str) -> DataFrame:
