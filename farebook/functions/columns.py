@@ -97,3 +97,20 @@ def first_ticket_order(date: str | Column = "purchase_date", sale_id: str | Colu
         F.coalesce(d, F.lit("0001-01-01").cast("date")).alias("day"),
         col_of(sale_id).alias("sale_id"),
     )
+
+
+# Sale ids are shifted by 2**63 so that every 64-bit id becomes a non-negative number below
+# 10**20; the date (days since 0001-01-01, 0 for NULL so that NULL sorts first) fills the digits
+# above. The result is a decimal(38,0), which hash aggregation can update in place.
+_SALE_ID_SHIFT = 9223372036854775808
+_DATE_FACTOR = 10**20
+
+
+def ticket_order_key(date: str | Column = "purchase_date", sale_id: str | Column = "sale_id") -> Column:
+    """One fixed-width number ordering tickets like (NULL date first, date, sale id)."""
+    d = col_of(date)
+    day = F.when(d.isNull(), F.lit(0)).otherwise(F.datediff(d, F.lit("0001-01-01").cast("date")) + 1)
+    dec = "decimal(38,0)"
+    return (
+        day.cast(dec) * F.lit(str(_DATE_FACTOR)).cast(dec) + (col_of(sale_id).cast(dec) + F.lit(str(_SALE_ID_SHIFT)).cast(dec))
+    ).cast(dec)

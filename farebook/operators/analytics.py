@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.columns import first_ticket_order
 from farebook.operators.quality import recognised_counts
-from farebook.operators.tickets import booking_net_status, customer_purchase_counts, fill_destination
+from farebook.operators.tickets import booking_net_status, customer_purchase_counts, fill_destination, first_tickets
 from farebook.schema import STATUS_APPROVED
 
 
@@ -220,9 +219,7 @@ def channel_mix_by_year(purchases: DataFrame) -> DataFrame:
 def first_booking_destination_share(tickets: DataFrame) -> DataFrame:
     """Destinations of customers' first tickets, as customer counts and shares of all buyers."""
     t = fill_destination(tickets).where(F.col("customer_id").isNotNull())
-    firsts = t.groupBy("customer_id").agg(
-        F.min(F.struct(first_ticket_order().alias("k"), F.col("destination"))).getField("destination").alias("destination")
-    )
+    firsts = first_tickets(t.select("customer_id", "sale_id", "purchase_date", "destination")).distinct()
     g = firsts.groupBy("destination").agg(F.count(F.lit(1)).alias("customers"))
     buyers = t.select(F.count_distinct("customer_id")).scalar()
     return g.withColumn("share", (F.col("customers") / buyers).cast("double"))

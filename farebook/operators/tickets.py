@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.columns import filled, first_ticket_order, is_approved, is_canceled
+from farebook.functions.columns import filled, is_approved, is_canceled, ticket_order_key
 from farebook.schema import BOOKING_KEYS, FILL_VALUE, LEG_KEYS, STATUS_APPROVED, STATUS_CANCELED
 
 
@@ -111,23 +111,25 @@ def ticket_sequence(sales: DataFrame) -> DataFrame:
     return j.select(*sales.columns, seq.alias("ticket_seq"))
 
 
-def first_booking(sales: DataFrame) -> DataFrame:
-    """Per customer (NULL as one group), the sale id, booking and date of the earliest ticket.
+def first_tickets(sales: DataFrame) -> DataFrame:
+    """The earliest ticket row of each customer (NULL as one group): NULL date first, then by
+    date, then lowest sale id, whatever the status. Exact copies of it both appear.
 
-    Earliest means NULL date first, then lowest sale id, whatever the status. A single
-    aggregation with map-side combining, so a hot account costs no more than any other.
+    A hash aggregation finds each customer's least fixed-width order key; joining back on
+    (customer, key) picks the row and spreads a hot account's rows evenly, as the key is unique.
     """
-    key = F.struct(first_ticket_order().alias("k"), F.col("booking_ref"))
-    return (
-        sales.groupBy("customer_id")
-        .agg(F.min(key).alias("_first"))
-        .select(
-            "customer_id",
-            F.col("_first.k.sale_id").alias("sale_id"),
-            F.col("_first.booking_ref").alias("booking_ref"),
-            F.when(F.col("_first.k.has_date"), F.col("_first.k.day")).alias("purchase_date"),
-        )
+    keyed = sales.withColumn("_order", ticket_order_key())
+    least = keyed.groupBy("customer_id").agg(F.min("_order").alias("_least"))
+    least = least.select(F.col("customer_id").alias("_l_customer_id"), "_least")
+    j = keyed.join(
+        least, keyed["customer_id"].eqNullSafe(least["_l_customer_id"]) & (keyed["_order"] == least["_least"]), "inner"
     )
+    return j.drop("_order", "_l_customer_id", "_least")
+
+
+def first_booking(sales: DataFrame) -> DataFrame:
+    """Per customer (NULL as one group), the sale id, booking and date of the earliest ticket."""
+    return first_tickets(sales.select("customer_id", "sale_id", "booking_ref", "purchase_date")).distinct()
 
 
 def first_purchase_flag(customer: Column, booking: Column, first_booking_ref: Column) -> Column:

@@ -10,6 +10,8 @@ Everything else derives from that much smaller table:
 * bookings and customers are two further partial aggregations of the same rows;
 * the per-customer results (first booking, total of valid purchases) are joined back once.
 
+The purchase-row table is written once to the shared state folder and read by both branches.
+
 No step puts a whole customer into one task, so a hot agency account only adds partial
 aggregates; adaptive execution may broadcast the customer table or split a skewed join partition
 at run time, after measuring the real sizes.
@@ -21,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.columns import (
-    first_ticket_order,
     is_approved,
     is_canceled,
     net_status,
     purchase_class,
+    ticket_order_key,
 )
 from farebook.operators.tickets import booking_validity, fill_destination, first_purchase_flag
 from farebook.schema import (
@@ -36,7 +38,7 @@ from farebook.schema import (
     STATUS_APPROVED,
     STATUS_CANCELED,
 )
-from farebook.sources.tables import publish_table
+from farebook.sources.tables import materialize, publish_table
 
 
 def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
@@ -46,7 +48,6 @@ def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled:
         .groupBy(*PURCHASE_KEYS)
         .agg(
             F.min("sale_id").alias("_group_first_sale"),
-            F.min(first_ticket_order()).alias("_group_order"),
             F.count(F.lit(1)).alias("_group_rows"),
             F.count_if(is_approved("sale_status", approved)).alias("_group_approved"),
             F.count_if(is_canceled("sale_status", canceled)).alias("_group_canceled"),
@@ -57,19 +58,33 @@ def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled:
 def customer_outcomes(groups: DataFrame) -> DataFrame:
     """Per customer: the booking of the earliest ticket and the number of valid bookings.
 
-    total_purchases is NULL when no booking of the customer has a recognised status.
+    total_purchases is NULL when no booking of the customer has a recognised status. The
+    earliest booking is found with a fixed-width order key (so both aggregations stay hash
+    aggregations) and joined back on (customer, key), which is unique, so even the bookings of
+    a hot account spread evenly over the join's partitions.
     """
+    order = ticket_order_key("purchase_date", "_group_first_sale")
     bookings = groups.groupBy("customer_id", "booking_ref").agg(
         F.sum("_group_approved").alias("_ba"),
         F.sum("_group_canceled").alias("_bc"),
-        F.min("_group_order").alias("_border"),
+        F.min(order).alias("_border"),
     )
     recognised = (F.col("_ba") + F.col("_bc")) > 0
     valid = booking_validity(F.col("_ba"), F.col("_bc"), F.col("booking_ref"))
-    return bookings.groupBy("customer_id").agg(
-        F.min(F.struct(F.col("_border"), F.col("booking_ref"))).getField("booking_ref").alias("_first_booking_ref"),
+    per_customer = bookings.groupBy("customer_id").agg(
+        F.min("_border").alias("_first_order"),
         F.sum(F.when(recognised, valid)).cast("bigint").alias("total_purchases"),
     )
+    firsts = bookings.select(
+        F.col("customer_id").alias("_f_customer_id"), F.col("_border").alias("_f_order"),
+        F.col("booking_ref").alias("_first_booking_ref"),
+    )
+    j = per_customer.join(
+        firsts,
+        (per_customer["customer_id"] == firsts["_f_customer_id"]) & (per_customer["_first_order"] == firsts["_f_order"]),
+        "left",
+    )
+    return j.select("customer_id", "_first_booking_ref", "total_purchases")
 
 
 def purchase_rollup(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
@@ -81,7 +96,11 @@ def purchase_rollup(sales: DataFrame, approved: str = STATUS_APPROVED, canceled:
     customer, booking or channel is NULL that group's sum is NULL if it holds a single row
     (a lone NULL) and 0 otherwise.
     """
-    groups = purchase_groups(sales, approved, canceled)
+    # The leg window and the customer branch both read the purchase-row table. Written once to
+    # the shared state folder, it is computed from one scan of the tickets instead of one per
+    # branch (column pruning makes the branches differ, so their shuffles are never reused),
+    # and adaptive execution sees its real size when planning the joins.
+    groups = materialize(sales.sparkSession, purchase_groups(sales, approved, canceled), "purchase-groups")
     leg = Window.partitionBy(*LEG_KEYS)
     g = groups.select(
         "*",

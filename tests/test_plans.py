@@ -1,6 +1,6 @@
 """Plan shape: pruned single scan, no Python evaluation, pushed date filter."""
 
-from farebook.plans.purchases import purchases
+from farebook.plans.purchases import purchase_groups, purchases
 from farebook.plans.report import purchase_report
 from farebook.operators.customers import customer_dim
 from farebook.sources.tables import read_table
@@ -13,10 +13,12 @@ def _plan(df):
 
 def test_purchases_plan_scans_tickets_once_without_python(spark):
     t = read_table(spark, data_dir("sf0.001"), "tickets")
+    grouping = _plan(purchase_groups(t))
+    assert grouping.count("FileScan parquet") == 1
+    assert "landed_at" not in grouping.split("ReadSchema:")[1].split("\n")[0]
     plan = _plan(purchases(t))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("FileScan parquet") == 1 or "ReusedExchange" in plan
-    assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "SortAggregate" not in plan
 
 
 def test_report_pushes_the_date_filter_to_the_scan(spark):
