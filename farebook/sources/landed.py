@@ -100,12 +100,15 @@ def parse_landed(lines: DataFrame, path_mark: str, header_map: dict[str, str], t
     )
     data = files.where((F.col("line_number") > 1) & (F.col("_text") != F.lit("")))
     j = data.join(headers, data["file_path"] == headers["_h_file_path"], "inner")
-    j = j.withColumn("_fields", split_fields(F.col("_text")))
+    # Data lines are split without a higher-order function, so the whole projection stays in
+    # generated code; only the fields a column takes are unquoted.
+    j = j.withColumn("_fields", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1))
 
     values = {}
     for header_name, column in header_map.items():
         idx = F.array_position(F.col("_header"), F.lit(header_name))
-        v = F.when(idx > 0, F.try_element_at(F.col("_fields"), F.greatest(idx, F.lit(1)).cast("int")))
+        raw = F.try_element_at(F.col("_fields"), F.greatest(idx, F.lit(1)).cast("int"))
+        v = F.when(idx > 0, _unquote_field(raw))
         values[column] = F.when(v == F.lit(""), F.lit(None).cast("string")).otherwise(v)
 
     reason = F.when(has_unclosed_quote(F.col("_text")), F.lit("unclosed_quote")).when(
