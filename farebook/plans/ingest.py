@@ -18,7 +18,7 @@ from farebook.sources.landed import (
     parse_sales_lines,
 )
 from farebook.sources.keyed_table import exists
-from farebook.sources.tables import publish_table
+from farebook.sources.tables import materialize, publish_table
 
 QUARANTINE_COLUMNS = (("file_path", "STRING"), ("line_number", "BIGINT"), ("line", "STRING"), ("reason", "STRING"))
 
@@ -41,10 +41,11 @@ def ingest_ticket_files(
 ) -> DataFrame:
     """Parse the landed sales files, write the typed rows and the quarantine, return the rows.
 
-    The schema is explicit (no inference) and columns are bound by each file's header. Both
-    writes replace the tables' contents, so a rerun over the same lines gives the same tables.
+    The schema is explicit (no inference) and columns are bound by each file's header. The
+    lines are parsed once into the shared state folder and both tables are filtered from that
+    result. Both writes replace the tables' contents, so a rerun gives the same tables.
     """
-    parsed = parse_sales_lines(lines)
+    parsed = materialize(spark, parse_sales_lines(lines), "parsed-sales")
     publish_table(spark, bad_lines(parsed), database, f"{table}_quarantine", QUARANTINE_COLUMNS)
     return publish_table(spark, good_rows(parsed, SALES_TYPES), database, table, SALES_ROW_COLUMNS)
 
@@ -53,19 +54,25 @@ def ingest_customer_files(
     spark: SparkSession, lines: DataFrame, database: str = DEFAULT_DATABASE, table: str = "landed_customers"
 ) -> DataFrame:
     """Parse the landed customer files, write the typed rows and the quarantine, return the rows."""
-    parsed = parse_customer_lines(lines)
+    parsed = materialize(spark, parse_customer_lines(lines), "parsed-customers")
     publish_table(spark, bad_lines(parsed), database, f"{table}_quarantine", QUARANTINE_COLUMNS)
     return publish_table(spark, good_rows(parsed, CUSTOMERS_TYPES), database, table, CUSTOMER_ROW_COLUMNS)
 
 
 def write_parsed_files(spark: SparkSession, lines: DataFrame, folder: str) -> None:
     """Parse whole landed sales files and replace their partitions in the rows and quarantine
-    tables (partitioned by a 64-bit hash of the path), so a file written twice is held once."""
-    parsed = parse_sales_lines(lines).withColumn("file_id", F.xxhash64("file_path"))
-    for rows, name in ((good_rows(parsed, SALES_TYPES), "tickets"), (bad_lines(parsed), "quarantine")):
-        rows.withColumn("file_id", F.xxhash64("file_path")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("file_id").parquet(posixpath.join(folder, name))
+    tables (partitioned by a 64-bit hash of the path), so a file written twice is held once.
+
+    The batch is parsed once and kept for the two writes; a lost cached block is recomputed from
+    the batch's lines."""
+    parsed = parse_sales_lines(lines).persist()
+    try:
+        for rows, name in ((good_rows(parsed, SALES_TYPES), "tickets"), (bad_lines(parsed), "quarantine")):
+            rows.withColumn("file_id", F.xxhash64("file_path")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("file_id").parquet(posixpath.join(folder, name))
+    finally:
+        parsed.unpersist()
 
 
 def read_parsed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,26 +100,52 @@ def parse_landed(lines: DataFrame, path_mark: str, header_map: dict[str, str], t
     )
     data = files.where((F.col("line_number") > 1) & (F.col("_text") != F.lit("")))
     j = data.join(headers, data["file_path"] == headers["_h_file_path"], "inner")
-    # Data lines are split without a higher-order function, so the whole projection stays in
-    # generated code; only the fields a column takes are unquoted.
-    j = j.withColumn("_fields", F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1))
-
-    values = {}
+    # Built in stages that refer to earlier results by column name, so every value is computed
+    # once per line and each generated-code unit stays small: split, pick each column's field by
+    # its header position, unquote it, check it, cast it.
+    j = j.select(
+        "file_path",
+        "line_number",
+        "line",
+        "_text",
+        "_header",
+        F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1).alias("_fields"),
+    )
+    picks = []
     for header_name, column in header_map.items():
         idx = F.array_position(F.col("_header"), F.lit(header_name))
-        raw = F.try_element_at(F.col("_fields"), F.greatest(idx, F.lit(1)).cast("int"))
-        v = F.when(idx > 0, _unquote_field(raw))
-        values[column] = F.when(v == F.lit(""), F.lit(None).cast("string")).otherwise(v)
-
-    reason = F.when(has_unclosed_quote(F.col("_text")), F.lit("unclosed_quote")).when(
+        picks.append(
+            F.when(idx > 0, F.try_element_at(F.col("_fields"), F.greatest(idx, F.lit(1)).cast("int"))).alias(f"_r_{column}")
+        )
+    shape = F.when(has_unclosed_quote(F.col("_text")), F.lit("unclosed_quote")).when(
         F.size("_fields") != F.size("_header"), F.lit("field_count")
     )
+    j = j.select("file_path", "line_number", "line", shape.alias("_shape"), *picks)
+    j = j.select(
+        "file_path",
+        "line_number",
+        "line",
+        "_shape",
+        *[_unquote_field(F.col(f"_r_{c}")).alias(f"_u_{c}") for c in types],
+    )
+    j = j.select(
+        "file_path",
+        "line_number",
+        "line",
+        "_shape",
+        *[F.when(F.col(f"_u_{c}") == F.lit(""), F.lit(None).cast("string")).otherwise(F.col(f"_u_{c}")).alias(f"_v_{c}") for c in types],
+    )
+    j = j.select(
+        "*",
+        *[_typed_check(F.col(f"_v_{c}"), t).alias(f"_ok_{c}") for c, t in types.items() if t != "string"],
+    )
+    reason = F.when(F.col("_shape").isNotNull(), F.col("_shape"))
     for column, spark_type in types.items():
         if spark_type != "string":
-            reason = reason.when(~_typed_check(values[column], spark_type), F.lit(f"bad_{column}"))
+            reason = reason.when(~F.col(f"_ok_{column}"), F.lit(f"bad_{column}"))
 
     return j.select(
-        *[_typed_value(values[c], t).cast(t).alias(c) for c, t in types.items()],
+        *[_typed_value(F.col(f"_v_{c}"), t).cast(t).alias(c) for c, t in types.items()],
         "file_path",
         "line_number",
         "line",
