@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.operators import accounts, analytics, approx, quality, sampling
+from farebook.operators import accounts, analytics, approx, models, quality, sampling
 from farebook.operators import customers as cust_ops
 from farebook.operators import tickets as ticket_ops
 from farebook.plans import ingest as ingest_plans
@@ -427,6 +427,24 @@ def shared_booking_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.shared_booking_accounts(spark, _tickets(spark, folder))
 
 
+# --- segments and propensities ---------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Buying customers clustered by recency, frequency and ticket volume."""
+    return models.customer_segments(_tickets(spark, folder))
+
+
+def repurchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each first-time buyer makes a second valid purchase."""
+    return models.repurchase_propensity(_tickets(spark, folder), _profiles(spark, folder))
+
+
+def cancellation_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each recent booking ends cancelled."""
+    return models.cancellation_propensity(_tickets(spark, folder))
+
+
 __all__ = [
     name
     for name, value in list(globals().items())
