@@ -173,3 +173,34 @@ def test_stream_ingest_matches_batch_after_restart(spark):
     full = sorted(tuple(r) for r in good_rows(parse_sales_lines(all_lines), SALES_TYPES).collect())
     assert len(first_rows) > 0
     assert sorted(tuple(r) for r in again.collect()) == full
+
+
+def test_files_on_disk_parse_like_their_lines(spark):
+    import os
+
+    from farebook.sources.csv_files import landed_lines_from_files
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(root, "compras", "2024"))
+    os.makedirs(os.path.join(root, "clientes"))
+    files = {}
+    for path, number, line in ODD_LINES:
+        files.setdefault(path, []).append((number, line))
+    written = {}
+    for path, rows in files.items():
+        if "/compras/" in path:
+            target = os.path.join(root, "compras", "2024", os.path.basename(path))
+        elif "/clientes/" in path:
+            target = os.path.join(root, "clientes", os.path.basename(path))
+        else:
+            continue
+        with open(target, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(line for _, line in sorted(rows)) + "\n")
+        written[target] = [line for _, line in sorted(rows)]
+    got = landed_lines_from_files(spark, root).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.file_path.replace("file://", "").replace("file:", ""), []).append((r.line_number, r.line))
+    assert {k: [l for _, l in sorted(v)] for k, v in by_file.items()} == written
+    parsed = good_rows(parse_sales_lines(spark.createDataFrame(got)), SALES_TYPES)
+    assert sorted(r.sale_id for r in parsed.collect()) == [1, 2]
