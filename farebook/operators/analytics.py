@@ -129,16 +129,15 @@ def signup_cohort_repurchase(customers: DataFrame, counts: DataFrame) -> DataFra
     A customer's cohort is the month of its earliest-dated row (NULL dates last, then the least
     month, NULL last).
     """
-    order = F.struct(
-        F.col("signup_date").isNull().alias("no_date"),
-        F.col("signup_date").alias("d"),
-        F.col("signup_month").isNull().alias("no_month"),
-        F.col("signup_month").alias("m"),
+    # A customer has one register row or a few repeats, so this window's partitions are tiny.
+    order = Window.partitionBy("customer_id").orderBy(
+        F.col("signup_date").asc_nulls_last(), F.col("signup_month").asc_nulls_last()
     )
     cohorts = (
         customers.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.min(order).getField("m").alias("signup_month"))
+        .withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") == 1)
+        .select("customer_id", "signup_month")
     )
     totals = counts.select("customer_id", "total_purchases")
     j = cohorts.join(totals, "customer_id", "left").withColumn("_t", F.coalesce("total_purchases", F.lit(0)))

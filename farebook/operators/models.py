@@ -93,8 +93,10 @@ def _bookings(tickets: DataFrame) -> DataFrame:
             F.count_if(F.col("sale_status") == F.lit(STATUS_APPROVED)).alias("seats"),
             F.count_if(F.col("sale_status") == F.lit(STATUS_CANCELED)).alias("cancellations"),
             F.count_distinct("destination").alias("legs"),
-            F.min("purchase_type").alias("channel"),
-            F.min("destination").alias("destination"),
+            # One representative channel and destination per booking, chosen by hash so the
+            # aggregation stays fixed-width; the models only need a stable category value.
+            F.min(F.xxhash64("purchase_type")).cast("string").alias("channel"),
+            F.min(F.xxhash64("destination")).cast("string").alias("destination"),
         )
         .where(F.col("booking_date").isNotNull())
         .withColumn("is_valid", (F.col("seats") > F.col("cancellations")).cast("int"))

@@ -176,8 +176,8 @@ def ingest_manifest(lines: DataFrame) -> DataFrame:
         .when(F.col("file_path").contains(CUSTOMERS_PATH_MARK), F.lit("customers"))
         .otherwise(F.lit("other"))
     )
-    return lines.groupBy("file_path").agg(
-        F.first(kind).alias("file_kind"),
+    counts = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if((F.col("line_number") > 1) & ~is_blank(F.col("line"))).alias("data_rows"),
     )
+    return counts.select("file_path", kind.alias("file_kind"), "line_count", "data_rows")
