@@ -29,53 +29,57 @@ HISTORY_COLUMNS = (
 
 
 def valid_changes(updates: DataFrame) -> DataFrame:
-    """Changes with a customer and a known kind (any case); re-sent copies collapse to one."""
+    """Changes with a customer and a known kind (any case); re-sent copies collapse to one.
+
+    Copies of an update id are equal in every column, so collapsing whole equal rows (a
+    key-only hash aggregation) is the same as keeping one row per update id.
+    """
     kind = F.upper(F.col("change_kind"))
     return (
         updates.where(F.col("customer_id").isNotNull() & kind.isin(*CHANGE_KINDS))
         .withColumn("change_kind", kind)
-        .dropDuplicates(["update_id"])
+        .distinct()
     )
 
 
+def _change_order() -> F.Column:
+    """One fixed-width number ordering changes by (updated_at, update_id): microseconds of
+    updated_at above 20 decimal digits holding the update id shifted to be non-negative."""
+    dec = "decimal(38,0)"
+    micros = F.unix_micros(F.col("updated_at")).cast(dec)
+    shifted = F.col("update_id").cast(dec) + F.lit("9223372036854775808").cast(dec)
+    return (micros * F.lit("100000000000000000000").cast(dec) + shifted).cast(dec)
+
+
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per customer the latest change by (updated_at, update_id), as one aggregation."""
-    latest = F.max(
-        F.struct(
-            F.col("updated_at"),
-            F.col("update_id"),
-            F.col("change_kind"),
-            F.col("signup_date"),
-            F.col("signup_month"),
-            F.col("age"),
-        )
-    )
-    return changes.groupBy("customer_id").agg(latest.alias("_w")).select(
-        "customer_id",
-        F.col("_w.updated_at").alias("updated_at"),
-        F.col("_w.update_id").alias("update_id"),
-        F.col("_w.change_kind").alias("change_kind"),
-        F.col("_w.signup_date").alias("signup_date"),
-        F.col("_w.signup_month").alias("signup_month"),
-        F.col("_w.age").alias("age"),
-    )
+    """Per customer the latest change by (updated_at, update_id).
+
+    A hash aggregation finds each customer's greatest fixed-width order key, and the change is
+    joined back on (customer, key); the key is unique per change, so a customer changed very
+    often is spread over the join instead of sorted in one task.
+    """
+    keyed = changes.withColumn("_order", _change_order())
+    latest = keyed.groupBy("customer_id").agg(F.max("_order").alias("_latest"))
+    latest = latest.select(F.col("customer_id").alias("_l_customer_id"), "_latest")
+    j = keyed.join(latest, (keyed["customer_id"] == latest["_l_customer_id"]) & (keyed["_order"] == latest["_latest"]))
+    return j.select(
+        "customer_id", "updated_at", "update_id", "change_kind", "signup_date", "signup_month", "age"
+    ).distinct()
 
 
 def base_customers(profiles: DataFrame) -> DataFrame:
-    """One register row per customer id: the row with the greatest age (NULL lowest)."""
-    best = F.max(
-        F.struct(
-            F.col("age").isNotNull().alias("has_age"),
-            F.col("age"),
-            F.col("signup_date"),
-            F.col("signup_month"),
-        )
+    """One register row per customer id: the row with the greatest age (NULL lowest).
+
+    A customer has one row or a few repeats, so the window partitions are tiny.
+    """
+    order = Window.partitionBy("customer_id").orderBy(
+        F.col("age").desc_nulls_last(), F.col("signup_date").desc_nulls_last(), F.col("signup_month").desc_nulls_last()
     )
     return (
         profiles.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(best.alias("_b"))
-        .select("customer_id", "_b.signup_date", "_b.signup_month", "_b.age")
+        .withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") == 1)
+        .select("customer_id", "signup_date", "signup_month", "age")
     )
 
 
