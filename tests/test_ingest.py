@@ -22,7 +22,7 @@ LINES_SCHEMA = T.StructType(
 
 
 def _split(text):
-    """Reference CSV split: None for an unclosed quote."""
+    """Plain-Python CSV split of one line: None for an unclosed quote."""
     if text.count('"') % 2 == 1:
         return None
     return next(csv.reader(io.StringIO(text), quotechar='"', doublequote=True, strict=False))
