@@ -43,11 +43,16 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_updates")
 
 
+# Version of the on-disk layout of job state (checkpoints, histories, keyed tables); a new
+# layout starts from fresh folders instead of reading state written by an older one.
+STATE_LAYOUT = "v2"
+
+
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     """Folder for one job's checkpoints and outputs over one input folder, under the shared
     state root, so runs over different inputs never share state."""
     tag = hashlib.sha1(posixpath.abspath(folder).encode()).hexdigest()[:12]
-    return posixpath.join(state_root(spark), "farebook", job, tag)
+    return posixpath.join(state_root(spark), "farebook", STATE_LAYOUT, job, tag)
 
 
 # Cutoff separating the starting state from the newly landed tickets in the refresh jobs.
