@@ -50,6 +50,7 @@ def shared_booking_accounts(spark: SparkSession, tickets: DataFrame, max_rounds:
         labels = updated.drop("_changed")
         if changed == 0:
             break
+    drop_materialized(spark, edges)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return (
         labels.join(sizes, "component_id")

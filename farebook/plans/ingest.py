@@ -18,7 +18,7 @@ from farebook.sources.landed import (
     parse_sales_lines,
 )
 from farebook.sources.keyed_table import exists
-from farebook.sources.tables import materialize, publish_table
+from farebook.sources.tables import drop_materialized, materialize, publish_table
 
 QUARANTINE_COLUMNS = (("file_path", "STRING"), ("line_number", "BIGINT"), ("line", "STRING"), ("reason", "STRING"))
 
@@ -47,7 +47,9 @@ def ingest_ticket_files(
     """
     parsed = materialize(spark, parse_sales_lines(lines), "parsed-sales")
     publish_table(spark, bad_lines(parsed), database, f"{table}_quarantine", QUARANTINE_COLUMNS)
-    return publish_table(spark, good_rows(parsed, SALES_TYPES), database, table, SALES_ROW_COLUMNS)
+    out = publish_table(spark, good_rows(parsed, SALES_TYPES), database, table, SALES_ROW_COLUMNS)
+    drop_materialized(spark, parsed)
+    return out
 
 
 def ingest_customer_files(
@@ -56,7 +58,9 @@ def ingest_customer_files(
     """Parse the landed customer files, write the typed rows and the quarantine, return the rows."""
     parsed = materialize(spark, parse_customer_lines(lines), "parsed-customers")
     publish_table(spark, bad_lines(parsed), database, f"{table}_quarantine", QUARANTINE_COLUMNS)
-    return publish_table(spark, good_rows(parsed, CUSTOMERS_TYPES), database, table, CUSTOMER_ROW_COLUMNS)
+    out = publish_table(spark, good_rows(parsed, CUSTOMERS_TYPES), database, table, CUSTOMER_ROW_COLUMNS)
+    drop_materialized(spark, parsed)
+    return out
 
 
 def write_parsed_files(spark: SparkSession, lines: DataFrame, folder: str) -> None:

@@ -38,7 +38,7 @@ from farebook.schema import (
     STATUS_APPROVED,
     STATUS_CANCELED,
 )
-from farebook.sources.tables import materialize, publish_table
+from farebook.sources.tables import drop_materialized, materialize, publish_table
 
 
 def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
@@ -87,7 +87,23 @@ def customer_outcomes(groups: DataFrame) -> DataFrame:
     return j.select("customer_id", "_first_booking_ref", "total_purchases")
 
 
-def purchase_rollup(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
+def written_purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
+    """The purchase-row table written once to the shared state folder and read back.
+
+    The leg window and the customer branch both read it; written once, it is computed from one
+    scan of the tickets instead of one per branch (column pruning makes the branches differ, so
+    their shuffles are never reused), and adaptive execution sees its real size when planning
+    the joins. Jobs that publish their result drop the folder afterwards (`drop_materialized`).
+    """
+    return materialize(sales.sparkSession, purchase_groups(sales, approved, canceled), "purchase-groups")
+
+
+def purchase_rollup(
+    sales: DataFrame,
+    approved: str = STATUS_APPROVED,
+    canceled: str = STATUS_CANCELED,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """Purchase rows on eight keys with summed allocated ticket counts.
 
     The first-purchase flag and the customer total are functions of the customer and booking,
@@ -96,11 +112,8 @@ def purchase_rollup(sales: DataFrame, approved: str = STATUS_APPROVED, canceled:
     customer, booking or channel is NULL that group's sum is NULL if it holds a single row
     (a lone NULL) and 0 otherwise.
     """
-    # The leg window and the customer branch both read the purchase-row table. Written once to
-    # the shared state folder, it is computed from one scan of the tickets instead of one per
-    # branch (column pruning makes the branches differ, so their shuffles are never reused),
-    # and adaptive execution sees its real size when planning the joins.
-    groups = materialize(sales.sparkSession, purchase_groups(sales, approved, canceled), "purchase-groups")
+    if groups is None:
+        groups = written_purchase_groups(sales, approved, canceled)
     leg = Window.partitionBy(*LEG_KEYS)
     g = groups.select(
         "*",
@@ -138,9 +151,14 @@ def classify_purchases(rollup: DataFrame) -> DataFrame:
     )
 
 
-def purchases(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
+def purchases(
+    sales: DataFrame,
+    approved: str = STATUS_APPROVED,
+    canceled: str = STATUS_CANCELED,
+    groups: DataFrame | None = None,
+) -> DataFrame:
     """The labelled purchases fact, unpublished: nine columns, one row per purchase row."""
-    return classify_purchases(purchase_rollup(sales, approved, canceled))
+    return classify_purchases(purchase_rollup(sales, approved, canceled, groups))
 
 
 def build_purchases(
@@ -152,4 +170,7 @@ def build_purchases(
     location: str | None = None,
 ) -> DataFrame:
     """Compute the purchases fact, replace the published table's rows, and read it back."""
-    return publish_table(spark, purchases(sales), database, table, PURCHASES_TABLE_COLUMNS, fmt, location)
+    groups = written_purchase_groups(sales)
+    out = publish_table(spark, purchases(sales, groups=groups), database, table, PURCHASES_TABLE_COLUMNS, fmt, location)
+    drop_materialized(spark, groups)
+    return out

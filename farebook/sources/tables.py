@@ -39,8 +39,8 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a fresh folder under the state root and read it back, cutting lineage.
 
     Used where an iterative job would otherwise grow its plan with every round; unlike a local
-    checkpoint the data survives the loss of an executor. The folder is returned as the
-    DataFrame's `input_files()` and can be dropped with `drop_materialized` once unused.
+    checkpoint the data survives the loss of an executor. Once the result is no longer read,
+    `drop_materialized` removes the folder.
     """
     path = new_state_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
@@ -48,8 +48,12 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def drop_materialized(spark: SparkSession, df: DataFrame) -> None:
-    """Delete the folder that `materialize` wrote for `df` in this run."""
+    """Delete the folder that `materialize` wrote for `df` in this run.
+
+    Only folders under this library's part of the state root are touched."""
+    own = posixpath.join(state_root(spark), "farebook") + "/"
     folders = {posixpath.dirname(f) for f in df.inputFiles()}
+    folders = {f for f in folders if f.replace("file://", "").replace("file:", "").startswith(own.replace("file://", "").replace("file:", ""))}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for folder in folders:
