@@ -78,7 +78,7 @@ def allocate_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_ticket_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, total allocated approved and (negative) cancelled tickets."""
-    return ticket_ops.customer_ticket_totals(ticket_ops.allocate_ticket_counts(_tickets(spark, folder)))
+    return ticket_ops.customer_ticket_totals_from_legs(_tickets(spark, folder))
 
 
 def ticket_sequence(spark: SparkSession, folder: str) -> DataFrame:

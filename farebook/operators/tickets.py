@@ -87,6 +87,34 @@ def customer_ticket_totals(allocated: DataFrame) -> DataFrame:
     )
 
 
+def customer_ticket_totals_from_legs(
+    sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED
+) -> DataFrame:
+    """The same totals as `customer_ticket_totals(allocate_ticket_counts(sales))`, from leg
+    counts alone: one scan and two partial aggregations, no per-row allocation or join.
+
+    A leg with no NULL key contributes its counts; a leg with a NULL customer, booking or channel
+    contributes NULL when it has a single row (its only row carries NULL) and 0 otherwise (its
+    NULL sits beside zeros), and SQL sums skip NULLs.
+    """
+    legs = (
+        fill_destination(sales)
+        .groupBy(*LEG_KEYS)
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(is_approved("sale_status", approved)).alias("_a"),
+            F.count_if(is_canceled("sale_status", canceled)).alias("_c"),
+        )
+    )
+    null_key = F.col("customer_id").isNull() | F.col("booking_ref").isNull() | F.col("purchase_type").isNull()
+    lone = F.when(F.col("_rows") == 1, F.lit(None).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    a = F.when(null_key, lone).otherwise(F.col("_a"))
+    c = F.when(null_key, lone).otherwise(-F.col("_c"))
+    return legs.groupBy("customer_id").agg(
+        F.sum(a).alias("approved_tickets"), F.sum(c).alias("canceled_tickets")
+    )
+
+
 def ticket_sequence(sales: DataFrame) -> DataFrame:
     """Number each customer's ticket rows from 1 by purchase date (NULL first), then sale id.
 

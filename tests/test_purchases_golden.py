@@ -75,3 +75,14 @@ def test_golden_customer_dim(golden_customers):
                 7: "40-49", 8: "50-60", 9: "50-60", 10: "+60", 12: "Não Classificado"}
     assert {k: v.age_band for k, v in dim.items()} == expected
     assert dim[12].age == "Não Informado" and dim[9].age == "60"
+
+
+def test_ticket_totals_from_legs_equal_allocation(spark, golden_sales):
+    from farebook.operators.tickets import allocate_ticket_counts, customer_ticket_totals, customer_ticket_totals_from_legs
+    from farebook.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    for sales in (golden_sales, read_table(spark, data_dir("odd"), "tickets")):
+        a = sorted(map(tuple, customer_ticket_totals(allocate_ticket_counts(sales)).collect()), key=repr)
+        b = sorted(map(tuple, customer_ticket_totals_from_legs(sales).collect()), key=repr)
+        assert a == b
