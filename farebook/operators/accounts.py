@@ -3,7 +3,8 @@
 The graph is bipartite: customers on one side, booking references on the other, one edge per
 distinct (customer, booking) pair. Labels start as the customer id and spread by alternating
 two aggregations, each booking taking the least label of its customers and each customer the
-least label of its bookings, until no label changes. No pair of customers is ever formed, so a
+least label of its bookings, and then jumps to the label of the customer its label names, until
+no label changes. No pair of customers is ever formed, so a
 booking shared by thousands of accounts costs thousands of edges, not millions of pairs, and a
 hot account is just one key with partial aggregation in front of it. Each round's labels are
 written to the shared state folder and read back, which keeps the plan short and lets a lost
@@ -26,21 +27,35 @@ def booking_edges(tickets: DataFrame) -> DataFrame:
     )
 
 
-def shared_booking_accounts(spark: SparkSession, tickets: DataFrame, max_rounds: int = 100) -> DataFrame:
+def shared_booking_accounts(spark: SparkSession, tickets: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Customers in groups of two or more linked by shared bookings, with the group's least
-    customer id and its size."""
+    customer id and its size.
+
+    Rounds continue until no label changes (labels only decrease, so this always ends). With
+    `max_rounds` set, not converging by then raises instead of returning partial groups.
+    """
     edges = materialize(spark, booking_edges(tickets), "booking-edges")
     labels = edges.select("customer_id").distinct().withColumn("component_id", F.col("customer_id"))
     previous, rounds_done = None, 0
-    for _ in range(max_rounds):
+    while True:
+        if max_rounds is not None and rounds_done >= max_rounds:
+            raise RuntimeError(f"components did not converge within {max_rounds} rounds")
         booking_label = (
             edges.join(labels, "customer_id").groupBy("booking_ref").agg(F.min("component_id").alias("_b"))
         )
         proposed = edges.join(booking_label, "booking_ref").groupBy("customer_id").agg(F.min("_b").alias("_p"))
-        updated = labels.join(proposed, "customer_id", "left").select(
+        stepped = labels.join(proposed, "customer_id", "left").select(
             "customer_id",
             F.least(F.col("component_id"), F.coalesce(F.col("_p"), F.col("component_id"))).alias("component_id"),
-            (F.col("_p") < F.col("component_id")).alias("_changed"),
+            F.coalesce(F.col("_p") < F.col("component_id"), F.lit(False)).alias("_changed"),
+        )
+        # Pointer jumping: a customer adopts the label of the customer its label names, so a
+        # long chain of accounts shortens by half each round instead of by one link.
+        hop = stepped.select(F.col("customer_id").alias("_h_customer_id"), F.col("component_id").alias("_h_label"))
+        updated = stepped.join(hop, stepped["component_id"] == hop["_h_customer_id"], "left").select(
+            "customer_id",
+            F.least(F.col("component_id"), F.coalesce(F.col("_h_label"), F.col("component_id"))).alias("component_id"),
+            (F.col("_changed") | F.coalesce(F.col("_h_label") < F.col("component_id"), F.lit(False))).alias("_changed"),
         )
         updated = materialize(spark, updated, "component-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()

@@ -106,3 +106,10 @@ def test_stratified_sample_is_reproducible_and_bounded(spark):
     kept = {r.age_band: r["count"] for r in a.groupBy("age_band").count().collect()}
     for band, n in sizes.items():
         assert abs(kept.get(band, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_long_chain_converges(spark):
+    # Made-up chain of 400 accounts, each sharing one booking with the next.
+    pairs = [(i, f"C{i}") for i in range(1, 401)] + [(i + 1, f"C{i}") for i in range(1, 400)]
+    got = {tuple(r) for r in shared_booking_accounts(spark, _tickets(spark, pairs), max_rounds=40).collect()}
+    assert got == _union_find(pairs)
