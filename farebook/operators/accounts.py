@@ -50,7 +50,9 @@ def shared_booking_accounts(spark: SparkSession, tickets: DataFrame, max_rounds:
             F.coalesce(F.col("_p") < F.col("component_id"), F.lit(False)).alias("_changed"),
         )
         # Pointer jumping: a customer adopts the label of the customer its label names, so a
-        # long chain of accounts shortens by half each round instead of by one link.
+        # long chain of accounts shortens by half each round instead of by one link. The
+        # stepped labels feed both sides of that join, so they are written once.
+        stepped = materialize(spark, stepped, "component-step")
         hop = stepped.select(F.col("customer_id").alias("_h_customer_id"), F.col("component_id").alias("_h_label"))
         updated = stepped.join(hop, stepped["component_id"] == hop["_h_customer_id"], "left").select(
             "customer_id",
@@ -58,6 +60,7 @@ def shared_booking_accounts(spark: SparkSession, tickets: DataFrame, max_rounds:
             (F.col("_changed") | F.coalesce(F.col("_h_label") < F.col("component_id"), F.lit(False))).alias("_changed"),
         )
         updated = materialize(spark, updated, "component-labels")
+        drop_materialized(spark, stepped)
         changed = updated.where(F.col("_changed")).limit(1).count()
         if rounds_done:
             drop_materialized(spark, previous)
