@@ -124,14 +124,30 @@ def change_history(updates: DataFrame) -> DataFrame:
     valid_to is the next change's updated_at for the same customer (ordered by updated_at, then
     update_id), NULL for the latest. A late change lands in its place and closes the interval
     before it, because the order comes from updated_at and never from arrival.
+
+    Found in two levels so that a customer changed very often never sorts in one task: the next
+    change within the same UTC day comes from a window over (customer, day); the last change of
+    a day takes the first change of the customer's next day with changes, from a window over the
+    small per-day table.
     """
-    changes = valid_changes(updates)
-    w = Window.partitionBy("customer_id").orderBy("updated_at", "update_id")
-    return changes.select(
+    changes = valid_changes(updates).withColumn("_day", F.to_date(F.to_utc_timestamp("updated_at", F.current_timezone())))
+    within_day = Window.partitionBy("customer_id", "_day").orderBy("updated_at", "update_id")
+    ordered = changes.withColumn("_next_same_day", F.lead("updated_at").over(within_day))
+    days = changes.groupBy("customer_id", "_day").agg(F.min("updated_at").alias("_first_of_day"))
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+    days = days.select(
+        F.col("customer_id").alias("_d_customer_id"),
+        F.col("_day").alias("_d_day"),
+        F.lead("_first_of_day").over(by_day).alias("_next_day_first"),
+    )
+    j = ordered.join(
+        days, (ordered["customer_id"] == days["_d_customer_id"]) & (ordered["_day"] == days["_d_day"]), "left"
+    )
+    return j.select(
         "customer_id",
         "update_id",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
+        F.coalesce(F.col("_next_same_day"), F.col("_next_day_first")).alias("valid_to"),
         (F.col("change_kind") == F.lit("DELETE")).alias("is_deleted"),
         "signup_date",
         "signup_month",
