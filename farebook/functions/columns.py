@@ -89,19 +89,6 @@ def purchase_class(
     return expr
 
 
-def first_ticket_order(date: str | Column = "purchase_date", sale_id: str | Column = "sale_id") -> Column:
-    """Orderable key of a ticket in purchase order: NULL dates first, then by date, then sale id."""
-    d = col_of(date)
-    return F.struct(
-        d.isNotNull().alias("has_date"),
-        F.coalesce(d, F.lit("0001-01-01").cast("date")).alias("day"),
-        col_of(sale_id).alias("sale_id"),
-    )
-
-
-# Sale ids are shifted by 2**63 so that every 64-bit id becomes a non-negative number below
-# 10**20; the date (days since 0001-01-01, 0 for NULL so that NULL sorts first) fills the digits
-# above. The result is a decimal(38,0), which hash aggregation can update in place.
 _SALE_ID_SHIFT = 9223372036854775808
 _DATE_FACTOR = 10**20
 

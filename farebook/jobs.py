@@ -12,7 +12,6 @@ import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebook.operators import accounts, analytics, approx, models, quality, sampling
 from farebook.operators import customers as cust_ops

@@ -149,12 +149,6 @@ def signup_cohort_repurchase(customers: DataFrame, counts: DataFrame) -> DataFra
     return g.withColumn("repeat_rate", _share("repeaters", F.col("buyers")))
 
 
-def rank_by_count(df: DataFrame, group: str | None, value: str) -> F.Column:
-    """1 + number of rows (in the group) with a strictly greater value."""
-    w = Window.orderBy(F.col(value).desc()) if group is None else Window.partitionBy(group).orderBy(F.col(value).desc())
-    return F.rank().over(w)
-
-
 def top_destinations_by_age_band(tickets: DataFrame, dim: DataFrame, top: int = 5, approved: str = STATUS_APPROVED) -> DataFrame:
     """Per age band, the destinations with the most approved tickets, ties at the cut included.
 

@@ -86,3 +86,11 @@ def test_ticket_totals_from_legs_equal_allocation(spark, golden_sales):
         a = sorted(map(tuple, customer_ticket_totals(allocate_ticket_counts(sales)).collect()), key=repr)
         b = sorted(map(tuple, customer_ticket_totals_from_legs(sales).collect()), key=repr)
         assert a == b
+
+
+def test_filled_rows_audit_the_fills(golden_sales, golden_customers):
+    from farebook.operators.customers import filled_rows
+    from farebook.operators.tickets import fill_destination
+
+    assert [r.sale_id for r in filled_rows(fill_destination(golden_sales), "destination").collect()] == [4]
+    assert [r.customer_id for r in filled_rows(customer_dim(golden_customers), "age").collect()] == [12]
