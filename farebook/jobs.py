@@ -44,7 +44,7 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Version of the on-disk layout of job state (checkpoints, histories, keyed tables); a new
 # layout starts from fresh folders instead of reading state written by an older one.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
