@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.llm.anchored import one_row_per_id
+from farebook.llm.anchored import NULL_ID, one_row_per_id, with_null_id
 from farebook.llm.components import components
 from farebook.llm.sequences import mixed, texts
 from farebook.llm.shingles import set_name, shingle_set, signature
@@ -153,7 +153,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, miss: f
     about 5 in a million, and verification adds at most `miss` for each batch."""
     documents = one_row_per_id(documents)
     sketches = _sketches(documents).persist()
-    usable = sketches.where("n_shingles > 0 and doc_id is not null")
+    usable = sketches.where(f"n_shingles > 0 and doc_id != {NULL_ID}")
     classes = usable.groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     members = usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
@@ -171,12 +171,12 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, miss: f
     compared = documents.join(in_clusters, "doc_id").select("doc_id", "text", "group", "signature").mapInArrow(with_sets, "doc_id long, group long, signature binary, shingles binary")
     linked = components(_links_in_groups(compared, threshold, miss, exact=True)).withColumnRenamed("doc_id", "class_id")
 
-    return (
+    grouped = (
         sketches.join(classes, ["set_name", "n_shingles"], "left")
         .join(linked, "class_id", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "class_id", "doc_id")).alias("component_id"))
-        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id") != NULL_ID, F.coalesce("component_id", "class_id", "doc_id")).alias("component_id"))
     )
+    return with_null_id(grouped).withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

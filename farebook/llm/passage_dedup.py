@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.llm.anchored import one_row_per_id, resolve_runs, window_runs
+from farebook.llm.anchored import one_row_per_id, resolve_runs, whole_spans, window_runs, with_null_id
 from farebook.llm.sequences import Names, covered, texts, word_bounds, word_items
 from farebook.sources.tables import read_table
 
@@ -37,6 +37,9 @@ def _halved_windows(documents: DataFrame, runs: DataFrame, width: int) -> DataFr
         for batch in batches:
             ids, places, firsts, lasts = [], [], [], []
             for key, text, own in zip(batch["doc_id"].to_pylist(), texts(batch["text"]), batch["runs"].to_pylist(), strict=True):
+                own = [run for run in own if not run["repeated"]]
+                if not own:
+                    continue
                 names = Names(_words(text))
                 at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in own])
                 ids += [key] * len(at)
@@ -47,9 +50,8 @@ def _halved_windows(documents: DataFrame, runs: DataFrame, width: int) -> DataFr
                 first, last = (pa.array(np.concatenate(c).view(np.int64)) for c in (firsts, lasts))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(places).astype(np.int32)), first, last], names=["doc_id", "at", "first", "last"])
 
-    by_document = runs.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     return (
-        documents.join(by_document, documents["doc_id"].eqNullSafe(by_document["id"]))
+        documents.join(runs, "doc_id")
         .select("doc_id", "text", "runs")
         .mapInArrow(name, "doc_id long, at int, first long, last long")
     )
@@ -63,19 +65,20 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     empty or null texts, have none."""
     quarter = -(-width // 4)
     runs = resolve_runs(window_runs(documents, _words, width, quarter, within=False), within=False)
-    windows = _halved_windows(documents, runs.where("not repeated"), width).persist()
+    windows = _halved_windows(documents, runs, width).persist()
 
-    place = F.coalesce("doc_id", F.lit(-(2**63)))
-    halves = windows.select(place.alias("place"), F.explode(F.array("first", "last")).alias("half"))
-    in_several = halves.groupBy("half").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("half")
+    halves = windows.select("doc_id", F.explode(F.array("first", "last")).alias("half"))
+    in_several = halves.groupBy("half").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("half")
     survivors = windows
     for side in ("first", "last"):
         survivors = survivors.join(in_several.withColumnRenamed("half", side), side, "left_semi")
 
-    holders = survivors.groupBy("first", "last").agg(F.min(place).alias("holder"))
-    found = survivors.join(holders, ["first", "last"]).where(place > F.col("holder")).select("doc_id", F.col("at").alias("start"), (F.col("at") + width).alias("end"))
-    whole = runs.where("repeated").select("doc_id", "start", (F.col("start") + F.col("windows") + F.lit(width - 1)).alias("end"))
-    return whole.unionByName(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    holders = survivors.groupBy("first", "last").agg(F.min("doc_id").alias("holder"))
+    found = survivors.join(holders, ["first", "last"]).where("doc_id > holder").groupBy("doc_id")
+    found = found.agg(F.collect_list(F.struct(F.col("at").alias("start"), (F.col("at") + width).alias("end"))).alias("others"))
+    return runs.join(found, "doc_id", "left").select(
+        "doc_id", F.concat(whole_spans(width), F.coalesce("others", F.array())).alias("spans")
+    )
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
@@ -85,7 +88,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     text, `n_removed` of them, and `text` with the words left, joined by single spaces. Null texts
     count as empty, and an empty table gives none."""
     documents = one_row_per_id(documents)
-    spans = repeated_passages(documents, width).withColumnRenamed("doc_id", "id")
+    spans = repeated_passages(documents, width)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,11 +102,8 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
                 kept.append(b" ".join([raw[s:e] for s, e in zip(starts[~gone].tolist(), ends[~gone].tolist(), strict=True)]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    return (
-        documents.join(spans, documents["doc_id"].eqNullSafe(spans["id"]), "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
-    )
+    joined = documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string"))
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebook.llm.anchored import one_row_per_id, resolve_runs, window_runs
+from farebook.llm.anchored import one_row_per_id, resolve_runs, whole_spans, window_runs, with_null_id
 from farebook.llm.sequences import byte_items, covered
 from farebook.sources.tables import read_table
 
 #: Bytes between two starts of the cover sample; a suffix is compared by so many bytes directly.
 PERIOD = 8
-NULL_ID = -(2**63)
 
 
 def repeats_in_bucket(pieces: list[bytes], leads: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
@@ -75,6 +74,8 @@ def _suffix_pieces(documents: DataFrame, runs: DataFrame, width: int, buckets: i
             for key, value, own in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
                 text = value.as_buffer().to_pybytes()
                 for run in own:
+                    if run["repeated"]:
+                        continue
                     start, lead, windows = run["start"], run["lead"], run["windows"]
                     if run["rivals"] <= split_above:
                         rows.append((run["anchor"] % buckets, key, start, windows, lead, text[start : start + windows + width - 1]))
@@ -86,9 +87,8 @@ def _suffix_pieces(documents: DataFrame, runs: DataFrame, width: int, buckets: i
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["bucket", "doc_id", "start", "windows", "lead", "piece"])
 
-    by_document = runs.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "windows", "lead", "anchor", "rivals")).alias("runs"))
     return (
-        documents.join(by_document, documents["doc_id"].eqNullSafe(by_document["id"]))
+        documents.join(runs, "doc_id")
         .select("doc_id", "text", "runs")
         .mapInArrow(cut, "bucket long, doc_id long, start int, windows int, lead int, piece binary")
     )
@@ -107,9 +107,6 @@ def repeated_spans(documents: DataFrame, width: int = 100, gram: int = 32, split
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        # null ids count as the smallest everywhere, but Arrow sorts them last
-        nulls = table["doc_id"].null_count
-        table = pa.concat_tables([table.slice(len(table) - nulls), table.slice(0, len(table) - nulls)])
         windows, leads, starts = (table[c].to_numpy().astype(np.int64) for c in ("windows", "lead", "start"))
         repeated = repeats_in_bucket(table["piece"].to_pylist(), leads, windows, width)
         row = np.repeat(np.arange(len(windows)), windows)
@@ -121,10 +118,12 @@ def repeated_spans(documents: DataFrame, width: int = 100, gram: int = 32, split
         first, last = first[repeated[first]], last[repeated[first]]
         return pa.table({"doc_id": table["doc_id"].take(pa.array(row[first])), "start": pa.array(at[first].astype(np.int32)), "end": pa.array((at[last] + width).astype(np.int32))})
 
-    pieces = _suffix_pieces(documents, runs.where("not repeated"), width, buckets, split_above)
-    sorted_out = pieces.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
-    whole = runs.where("repeated").select("doc_id", "start", (F.col("start") + F.col("windows") + F.lit(width - 1)).alias("end"))
-    return whole.unionByName(sorted_out).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    pieces = _suffix_pieces(documents, runs, width, buckets, split_above)
+    in_buckets = pieces.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
+    in_buckets = in_buckets.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("others"))
+    return runs.join(in_buckets, "doc_id", "left").select(
+        "doc_id", F.concat(whole_spans(width), F.coalesce("others", F.array())).alias("spans")
+    )
 
 
 def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
@@ -134,7 +133,7 @@ def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
     text, `kept` (the bytes left, which need not be valid UTF-8), `removed` (maximal removed runs
     as an array of start and end). Null texts count as empty, and an empty table gives none."""
     documents = one_row_per_id(documents)
-    spans = repeated_spans(documents, width).withColumnRenamed("doc_id", "id")
+    spans = repeated_spans(documents, width)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,11 +148,8 @@ def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, spans_type)], names=["doc_id", "n_bytes", "kept", "removed"])
 
-    return (
-        documents.join(spans, documents["doc_id"].eqNullSafe(spans["id"]), "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
-    )
+    joined = documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"))
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
