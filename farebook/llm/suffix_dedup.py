@@ -130,8 +130,8 @@ def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
     """Each document without the bytes that strings of `width` bytes repeat from earlier ones.
 
     Returns one row per `doc_id` (see `anchored.one_row_per_id`): `doc_id`, `n_bytes` of the whole
-    text, `kept` (the bytes left, which need not be valid UTF-8), `removed` (maximal removed runs
-    as an array of start and end). Null texts count as empty, and an empty table gives none."""
+    text, `kept` (the bytes left), `text` (the same without the rest of characters that were cut),
+    `removed` (maximal removed runs as an array of start and end). Null texts count as empty, and an empty table gives none."""
     documents = one_row_per_id(documents)
     spans = repeated_spans(documents, width)
 
@@ -145,11 +145,12 @@ def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
                 sizes.append(len(text))
                 kept.append(text[~gone].tobytes())
                 removed.append([{"start": s, "end": e} for s, e in edges.tolist()])
+            left = pa.array([raw.decode(errors="ignore") for raw in kept], pa.string())
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, spans_type)], names=["doc_id", "n_bytes", "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), left, pa.array(removed, spans_type)], names=["doc_id", "n_bytes", "kept", "text", "removed"])
 
     joined = documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"))
+    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, kept binary, text string, removed array<struct<start: long, end: long>>"))
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
