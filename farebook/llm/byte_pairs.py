@@ -43,14 +43,17 @@ class BytePairs(dict):
 
     `definition` is the JSON text of a byte-level BPE tokenizer."""
 
-    def __init__(self, definition: str, remember: int = 400_000):
+    def __init__(self, definition: str, remember: int = 300_000):
         parts = json.loads(definition)
         vocabulary = parts["model"]["vocab"]
         symbols = byte_symbols()
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"])
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._ranks, self._results = {}, []
+        for rank, (a, b) in enumerate(pairs):
+            self._ranks[vocabulary[a], vocabulary[b]] = rank
+            self._results.append(vocabulary[a + b])
         self._first = [vocabulary[symbols[b]] for b in range(256)]
-        self._remember = remember
+        self._remember, self._older = remember, {}
         bytes_of = {c: b for b, c in symbols.items()}
         self._bytes = {i: bytes(bytes_of[c] for c in token) for token, i in vocabulary.items()}
         self.added = added = {token["content"]: token["id"] for token in parts["added_tokens"]}
@@ -59,10 +62,12 @@ class BytePairs(dict):
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._remember:
-            self.clear()
-        ids = np.array(self.merged(word.encode()), "<u4").tobytes()
+        ids = self._older.get(word) or np.array(self.merged(word.encode()), "<u4").tobytes()
         if len(word) < 100:
+            if len(self) >= self._remember:
+                # words in use come back from the older ones, the rest is forgotten next time
+                self._older = dict(self)
+                self.clear()
             self[word] = ids
         return ids
 
@@ -78,35 +83,44 @@ class BytePairs(dict):
             return ids
         size = 1 << (pairs - 1).bit_length()
         # a leaf holds the pair's rank and place in one number, so the least is the leftmost lowest
-        rank = lambda a, b, at: found[0] * size + at if (found := self._merges.get((a, b))) else NONE
+        rank_of, results = self._ranks.get, self._results
         tree = [NONE] * (2 * size)
-        tree[size : size + pairs] = [rank(a, b, at) for at, (a, b) in enumerate(zip(ids, ids[1:], strict=False))]
+        for at in range(pairs):
+            rank = rank_of((ids[at], ids[at + 1]))
+            if rank is not None:
+                tree[size + at] = rank * size + at
         for node in range(size - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            a, b = tree[2 * node], tree[2 * node + 1]
+            tree[node] = a if a < b else b
         after, before = list(range(1, pairs + 2)), list(range(-1, pairs))
 
-        def put(at: int, value: int) -> None:
+        def put(at: int, rank: int | None) -> None:
             node = size + at
-            tree[node] = value
-            while node > 1:
-                node //= 2
-                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            least = NONE if rank is None else rank * size + at
+            while tree[node] != least:
+                tree[node] = least
+                other = tree[node ^ 1]
+                if other < least:
+                    least = other
+                node >>= 1
+                if not node:
+                    break
 
         while tree[1] != NONE:
-            at = tree[1] % size
+            rank, at = divmod(tree[1], size)
             gone = after[at]
-            ids[at] = self._merges[ids[at], ids[gone]][1]
+            ids[at] = merged = results[rank]
             ids[gone] = -1
-            after[at] = after[gone]
+            after[at] = follows = after[gone]
             if gone < pairs:
-                put(gone, NONE)
-            if after[at] <= pairs:
-                before[after[at]] = at
-                put(at, rank(ids[at], ids[after[at]], at))
+                put(gone, None)
+            if follows <= pairs:
+                before[follows] = at
+                put(at, rank_of((merged, ids[follows])))
             else:
-                put(at, NONE)
+                put(at, None)
             if before[at] >= 0:
-                put(before[at], rank(ids[before[at]], ids[at], before[at]))
+                put(before[at], rank_of((ids[before[at]], merged)))
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
