@@ -2,8 +2,8 @@
 
 Repeats are found level by level. Windows of a quarter of the full length come first; only those
 that stand in several places are extended to twice that length, and again, until the full length
-is reached or none survives. Equal windows of one length are the pairs of equal halves, so each
-level names its windows by the names of the level before.
+is reached. A longer window is named by its two halves: the one that survived and the one it is
+extended by.
 
 The first level needs not all short windows, only one inside every full-length window, chosen by its
 own words (`sequences.anchored_runs`).
@@ -65,14 +65,9 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     empty or null texts, have none."""
     quarter = -(-width // 4)
     runs = resolve_runs(window_runs(documents, _words, width, quarter, within=False), within=False)
-    windows = _halved_windows(documents, runs, width).persist()
-
-    halves = windows.select("doc_id", F.explode(F.array("first", "last")).alias("half"))
-    in_several = halves.groupBy("half").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("half")
-    survivors = windows
-    for side in ("first", "last"):
-        survivors = survivors.join(in_several.withColumnRenamed("half", side), side, "left_semi")
-
+    windows = _halved_windows(documents, runs, width)
+    in_several = windows.groupBy("first").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("first")
+    survivors = windows.join(in_several, "first", "left_semi")
     holders = survivors.groupBy("first", "last").agg(F.min("doc_id").alias("holder"))
     found = survivors.join(holders, ["first", "last"]).where("doc_id > holder").groupBy("doc_id")
     found = found.agg(F.collect_list(F.struct(F.col("at").alias("start"), (F.col("at") + width).alias("end"))).alias("others"))
