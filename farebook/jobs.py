@@ -317,7 +317,7 @@ def incremental_purchase_refresh(
 ) -> DataFrame:
     """Purchases table brought from `start_cutoff` to `end_cutoff` (None: all tickets) by
     relabelling only the customers with newly landed tickets."""
-    path = posixpath.join(job_folder(spark, "incremental_purchase_refresh", folder), f"purchases-{start_cutoff[:10]}")
+    path = posixpath.join(job_folder(spark, "incremental_purchase_refresh", folder), f"purchases-{hashlib.sha1(start_cutoff.encode()).hexdigest()[:12]}")
     return refresh_plans.incremental_purchase_refresh(spark, _tickets(spark, folder), path, start_cutoff, end_cutoff)
 
 

@@ -13,38 +13,14 @@ from pyspark.sql import functions as F
 from farebook.operators.tickets import fill_destination, leg_ticket_counts
 
 
-def approx_distinct_buyers(tickets: DataFrame, relative_sd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_distinct_buyers(tickets: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct non-NULL buyers per destination and purchase month, within 5% for every group.
 
-    HyperLogLog++ (1% relative standard deviation) sizes every group in one pass. Its error is
-    relative only for large groups: in a group of ten, one hash collision is already 10%. So the
-    groups whose estimate is below `exact_below` are counted exactly by a second, two-level
-    aggregation restricted to them, whose work is bounded by `exact_below` rows per group.
+    One sketch for each group, with 2**`precision` registers at most: small groups are counted
+    almost exactly, large ones with a relative standard deviation of about 1%.
     """
-    t = fill_destination(tickets)
-    keys = ["destination", "purchase_month"]
-    est = t.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd=relative_sd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    on = None
-    for k in keys:
-        c = t[k].eqNullSafe(small[f"_s_{k}"])
-        on = c if on is None else on & c
-    exact = (
-        t.join(small, on, "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .select(*keys, "customer_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    )
-    on = None
-    for k in keys:
-        c = est[k].eqNullSafe(exact[f"_e_{k}"])
-        on = c if on is None else on & c
-    j = est.join(exact, on, "left")
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return j.select(*keys, value.cast("double").alias("approx_buyers"))
+    buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision)))
+    return fill_destination(tickets).groupBy("destination", "purchase_month").agg(F.coalesce(buyers, F.lit(0)).cast("double").alias("approx_buyers"))
 
 
 def approx_leg_size_quantiles(tickets: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from farebook.schema import CUSTOMERS_CSV_HEADER, SALES_CSV_HEADER
 
-# A comma that is followed by an even number of double quotes is outside any quoted field.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = "^-?[0-9]+$"
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Stands for a comma outside quotes while a line is split; control characters that no line holds.
+_FIELD_END = "\x01\x1f\x02"
+# `\\z` is the very end; `$` would also match before a final line terminator.
+_INTEGER = "^-?[0-9]+\\z"
+_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 SALES_PATH_MARK = "/compras/"
 CUSTOMERS_PATH_MARK = "/clientes/"
@@ -43,21 +44,27 @@ CUSTOMERS_TYPES = {
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), "^\ufeff", "")
 
 
 def is_blank(line: Column) -> Column:
     """Empty once a trailing carriage return is removed."""
-    return F.regexp_replace(line, "\r$", "") == F.lit("")
+    return F.regexp_replace(line, "\r\\z", "") == F.lit("")
 
 
 def has_unclosed_quote(text: Column) -> Column:
     return ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2) == 1
 
 
+def _raw_fields(text: Column) -> Column:
+    """Split on the commas before which an even number of double quotes stands, in linear time."""
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, at: F.when(at % 2 == 0, F.replace(piece, F.lit(","), F.lit(_FIELD_END))).otherwise(piece))
+    return F.split(F.array_join(pieces, '"'), _FIELD_END, -1)
+
+
 def split_fields(text: Column) -> Column:
     """Fields of one CSV line: split on commas outside quotes, then unquote each field."""
-    return F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote_field)
+    return F.transform(_raw_fields(text), _unquote_field)
 
 
 def _unquote_field(f: Column) -> Column:
@@ -109,7 +116,7 @@ def parse_landed(lines: DataFrame, path_mark: str, header_map: dict[str, str], t
         "line",
         "_text",
         "_header",
-        F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1).alias("_fields"),
+        _raw_fields(F.col("_text")).alias("_fields"),
     )
     picks = []
     for header_name, column in header_map.items():
