@@ -44,7 +44,7 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Version of the on-disk layout of job state (checkpoints, histories, keyed tables); a new
 # layout starts from fresh folders instead of reading state written by an older one.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def job_folder(spark: SparkSession, job: str, folder: str) -> str:
@@ -317,7 +317,7 @@ def incremental_purchase_refresh(
 ) -> DataFrame:
     """Purchases table brought from `start_cutoff` to `end_cutoff` (None: all tickets) by
     relabelling only the customers with newly landed tickets."""
-    path = posixpath.join(job_folder(spark, "incremental_purchase_refresh", folder), f"purchases-{hashlib.sha1(start_cutoff.encode()).hexdigest()[:12]}")
+    path = posixpath.join(job_folder(spark, "incremental_purchase_refresh", folder), "purchases")
     return refresh_plans.incremental_purchase_refresh(spark, _tickets(spark, folder), path, start_cutoff, end_cutoff)
 
 

@@ -17,8 +17,7 @@ from farebook.sources.landed import (
     parse_customer_lines,
     parse_sales_lines,
 )
-from farebook.sources.keyed_table import exists
-from farebook.sources.tables import drop_materialized, materialize, publish_table
+from farebook.sources.tables import drop_materialized, exists, materialize, publish_table
 
 QUARANTINE_COLUMNS = (("file_path", "STRING"), ("line_number", "BIGINT"), ("line", "STRING"), ("reason", "STRING"))
 

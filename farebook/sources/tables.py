@@ -61,6 +61,11 @@ def drop_materialized(spark: SparkSession, df: DataFrame) -> None:
         p.getFileSystem(conf).delete(p, True)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_location(spark: SparkSession, database: str, table: str) -> str:
     return posixpath.join(warehouse_root(spark), f"{database}.db", table)
 

@@ -113,3 +113,17 @@ def test_long_chain_converges(spark):
     pairs = [(i, f"C{i}") for i in range(1, 401)] + [(i + 1, f"C{i}") for i in range(1, 400)]
     got = {tuple(r) for r in shared_booking_accounts(spark, _tickets(spark, pairs), max_rounds=40).collect()}
     assert got == _union_find(pairs)
+
+
+def test_sample_does_not_depend_on_how_the_rows_are_split(spark):
+    dim = customer_dim(read_table(spark, data_dir("sf0.01"), "customer_profiles"))
+    samples = [
+        sorted(map(tuple, stratified_sample(rows, 0.1, 7).collect()), key=repr)
+        for rows in (dim, dim.repartition(13), dim.orderBy("signup_date").coalesce(1))
+    ]
+    assert samples[0] and samples[0] == samples[1] == samples[2]
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    rows = spark.range(4000).selectExpr("1L AS customer_id", "CAST(NULL AS STRING) AS age_band")
+    assert 300 < stratified_sample(rows, 0.1, 7).count() < 500
