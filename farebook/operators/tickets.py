@@ -156,8 +156,11 @@ def first_tickets(sales: DataFrame) -> DataFrame:
 
 
 def first_booking(sales: DataFrame) -> DataFrame:
-    """Per customer (NULL as one group), the sale id, booking and date of the earliest ticket."""
-    return first_tickets(sales.select("customer_id", "sale_id", "booking_ref", "purchase_date")).distinct()
+    """Per customer (NULL as one group), the sale id, booking and date of the earliest ticket.
+
+    Tickets are first reduced to one row for each booking and day, so only those are shuffled."""
+    days = sales.groupBy("customer_id", "booking_ref", "purchase_date").agg(F.min("sale_id").alias("sale_id"))
+    return first_tickets(days.select("customer_id", "sale_id", "booking_ref", "purchase_date"))
 
 
 def first_purchase_flag(customer: Column, booking: Column, first_booking_ref: Column) -> Column:
