@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.operators.quality import recognised_counts
-from farebook.operators.tickets import booking_net_status, customer_purchase_counts, fill_destination, first_tickets
+from farebook.operators.tickets import booking_validity, fill_destination, first_tickets
 from farebook.schema import STATUS_APPROVED
 
 
@@ -67,21 +67,38 @@ def destination_cancellation_rate(tickets: DataFrame) -> DataFrame:
     )
 
 
-def customer_purchase_summary(tickets: DataFrame, customers: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """One line per buying customer: first and last dates, valid purchases, rows, registration."""
-    if counts is None:
-        counts = customer_purchase_counts(booking_net_status(tickets))
+def _booking_facts(tickets: DataFrame) -> DataFrame:
+    """Per booking of a known customer: first and last dates and rows by status, from one grouping."""
     a, c = recognised_counts()
-    per_customer = (
+    return (
         tickets.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "booking_ref")
         .agg(
-            F.min("purchase_date").alias("first_purchase_date"),
-            F.max("purchase_date").alias("last_purchase_date"),
+            F.min("purchase_date").alias("first_date"),
+            F.max("purchase_date").alias("last_date"),
             a.alias("approved_rows"),
             c.alias("canceled_rows"),
         )
     )
+
+
+def customer_purchase_summary(tickets: DataFrame, customers: DataFrame) -> DataFrame:
+    """One line per buying customer: first and last dates, valid purchases, rows, registration.
+
+    total_purchases is NULL when none of the customer's tickets has a recognised status."""
+    recognised = (F.col("approved_rows") + F.col("canceled_rows")) > 0
+    valid = booking_validity(F.col("approved_rows"), F.col("canceled_rows"), F.col("booking_ref"))
+    per_customer = (
+        _booking_facts(tickets)
+        .groupBy("customer_id")
+        .agg(
+            F.min("first_date").alias("first_purchase_date"),
+            F.max("last_date").alias("last_purchase_date"),
+            F.sum(F.when(recognised, valid)).cast("bigint").alias("total_purchases"),
+            F.sum("approved_rows").alias("approved_rows"),
+            F.sum("canceled_rows").alias("canceled_rows"),
+        )
+    )
     known = (
         customers.where(F.col("customer_id").isNotNull())
         .select("customer_id")
@@ -89,8 +106,7 @@ def customer_purchase_summary(tickets: DataFrame, customers: DataFrame, counts:
         .withColumn("_known", F.lit(True))
     )
     return (
-        per_customer.join(counts.select("customer_id", "total_purchases"), "customer_id", "left")
-        .join(known, "customer_id", "left")
+        per_customer.join(known, "customer_id", "left")
         .select(
             "customer_id",
             "first_purchase_date",
@@ -210,9 +226,12 @@ def channel_mix_by_year(purchases: DataFrame) -> DataFrame:
 
 
 def first_booking_destination_share(tickets: DataFrame) -> DataFrame:
-    """Destinations of customers' first tickets, as customer counts and shares of all buyers."""
+    """Destinations of customers' first tickets, as customer counts and shares of all buyers.
+
+    Tickets are first reduced to one row for each customer, day and destination."""
     t = fill_destination(tickets).where(F.col("customer_id").isNotNull())
-    firsts = first_tickets(t.select("customer_id", "sale_id", "purchase_date", "destination")).distinct()
+    days = t.groupBy("customer_id", "purchase_date", "destination").agg(F.min("sale_id").alias("sale_id"))
+    firsts = first_tickets(days)
     g = firsts.groupBy("destination").agg(F.count(F.lit(1)).alias("customers"))
     buyers = t.select(F.count_distinct("customer_id")).scalar()
     return g.withColumn("share", (F.col("customers") / buyers).cast("double"))
@@ -259,16 +278,12 @@ def repurchase_interval(tickets: DataFrame) -> DataFrame:
     and only the distinct dates need ordering, so the per-customer window holds at most one row
     per calendar day, however many bookings a hot account makes.
     """
-    valid = booking_net_status(tickets).where(
-        (F.col("is_valid") == 1) & F.col("customer_id").isNotNull() & F.col("booking_ref").isNotNull()
-    )
-    dated = (
-        tickets.where(F.col("customer_id").isNotNull() & F.col("booking_ref").isNotNull())
-        .groupBy("customer_id", "booking_ref")
-        .agg(F.min("purchase_date").alias("booking_date"))
-        .where(F.col("booking_date").isNotNull())
+    bookings = (
+        _booking_facts(tickets)
+        .where(F.col("booking_ref").isNotNull() & F.col("first_date").isNotNull())
+        .where(F.col("approved_rows") > F.col("canceled_rows"))
+        .select("customer_id", F.col("first_date").alias("booking_date"))
     )
-    bookings = valid.select("customer_id", "booking_ref").join(dated, ["customer_id", "booking_ref"])
     days = bookings.groupBy("customer_id", "booking_date").agg(F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy("customer_id").orderBy("booking_date")
     whole = Window.partitionBy("customer_id")

@@ -8,6 +8,9 @@ adaptive execution to broadcast or skew-split at run time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,39 +46,43 @@ def allocate_ticket_counts(
     """Keep every ticket row; the leg's lowest sale id carries its counts, the others 0 and 0.
 
     The cancelled count is negated. A leg with a NULL customer, booking or channel gets NULL
-    counts on its first row, as an unmatched lookup would. Exact copies of the lowest sale id
-    are told apart by a copy number so that only one of them carries the counts.
+    counts on its first row, as an unmatched lookup would. Of exact copies of the lowest sale id
+    only one carries the counts.
+
+    A leg with all its keys holds one party's tickets, so a window over it stays small. Legs with a
+    NULL key gather unrelated rows and can grow; their lowest sale id comes from an aggregation and
+    is joined back, and only copies of one sale id share a window.
     """
     t = fill_destination(sales)
-    copy_no = F.row_number().over(Window.partitionBy("sale_id").orderBy("sale_id"))
-    t = t.withColumn("_copy_no", copy_no)
-    legs = (
-        t.groupBy(*LEG_KEYS)
-        .agg(
-            F.min("sale_id").alias("_leg_first_sale"),
-            F.count_if(is_approved("sale_status", approved)).alias("_leg_approved"),
-            F.count_if(is_canceled("sale_status", canceled)).alias("_leg_canceled"),
-        )
-        .withColumnsRenamed({k: f"_l_{k}" for k in LEG_KEYS})
-    )
-    on = None
-    for k in LEG_KEYS:
-        c = t[k].eqNullSafe(legs[f"_l_{k}"])
-        on = c if on is None else on & c
-    j = t.join(legs, on, "left")
-    carrier = (F.col("sale_id") == F.col("_leg_first_sale")) & (F.col("_copy_no") == 1)
     null_key = F.col("customer_id").isNull() | F.col("booking_ref").isNull() | F.col("purchase_type").isNull()
-    null_count = F.lit(None).cast("bigint")
-    a = F.when(~carrier, F.lit(0)).when(null_key, null_count).otherwise(F.col("_leg_approved"))
-    c = F.when(~carrier, F.lit(0)).when(null_key, null_count).otherwise(-F.col("_leg_canceled"))
-    return j.select(
-        "sale_id",
-        "customer_id",
-        "booking_ref",
-        "purchase_type",
-        "destination",
-        a.cast("bigint").alias("approved_tickets"),
-        c.cast("bigint").alias("canceled_tickets"),
+    ids = ["sale_id", *LEG_KEYS]
+    zero = F.lit(0).cast("bigint")
+
+    leg = Window.partitionBy(*LEG_KEYS)
+    keyed = t.where(~null_key).select(
+        *ids,
+        (F.row_number().over(leg.orderBy(F.col("sale_id").asc_nulls_last())) == 1).alias("_first"),
+        F.count_if(is_approved("sale_status", approved)).over(leg).alias("_approved"),
+        F.count_if(is_canceled("sale_status", canceled)).over(leg).alias("_canceled"),
+    )
+    keyed = keyed.select(
+        *ids,
+        F.when(F.col("_first"), F.col("_approved")).otherwise(zero).alias("approved_tickets"),
+        F.when(F.col("_first"), -F.col("_canceled")).otherwise(zero).alias("canceled_tickets"),
+    )
+
+    loose = t.where(null_key).select(*ids)
+    least = loose.groupBy(*LEG_KEYS).agg(F.min("sale_id").alias("_l_sale_id"))
+    least = least.withColumnsRenamed({k: f"_l_{k}" for k in LEG_KEYS})
+    copies = Window.partitionBy(*ids).orderBy("sale_id")
+    numbered = loose.withColumn("_copy_no", F.row_number().over(copies))
+    same_leg = reduce(and_, [numbered[c].eqNullSafe(least[f"_l_{c}"]) for c in ids])
+    unmatched = F.when(F.col("_l_destination").isNull() | (F.col("_copy_no") > 1), zero)
+    loose = numbered.join(least, same_leg, "left").select(
+        *ids, unmatched.alias("approved_tickets"), unmatched.alias("canceled_tickets")
+    )
+    return keyed.unionByName(loose).select(
+        "sale_id", "customer_id", "booking_ref", "purchase_type", "destination", "approved_tickets", "canceled_tickets"
     )
 
 

@@ -41,39 +41,45 @@ from farebook.schema import (
 from farebook.sources.tables import drop_materialized, materialize, publish_table
 
 
+def purchase_group_stats(
+    of: Column | None = None, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED
+) -> dict[str, Column]:
+    """The statistics that a purchase row keeps of its tickets, or of those for which `of` is true."""
+    mine = F.lit(True) if of is None else of
+    return {
+        "_group_first_sale": F.min(F.when(mine, F.col("sale_id"))),
+        "_group_rows": F.count_if(mine),
+        "_group_approved": F.count_if(mine & is_approved("sale_status", approved)),
+        "_group_canceled": F.count_if(mine & is_canceled("sale_status", canceled)),
+    }
+
+
 def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
     """Ticket rows collapsed to purchase rows, destination filled, with per-group statistics."""
-    return (
-        fill_destination(sales)
-        .groupBy(*PURCHASE_KEYS)
-        .agg(
-            F.min("sale_id").alias("_group_first_sale"),
-            F.count(F.lit(1)).alias("_group_rows"),
-            F.count_if(is_approved("sale_status", approved)).alias("_group_approved"),
-            F.count_if(is_canceled("sale_status", canceled)).alias("_group_canceled"),
-        )
-    )
+    stats = purchase_group_stats(None, approved, canceled)
+    return fill_destination(sales).groupBy(*PURCHASE_KEYS).agg(*[c.alias(name) for name, c in stats.items()])
 
 
-def customer_outcomes(groups: DataFrame) -> DataFrame:
+def customer_outcomes(groups: DataFrame, state: str = "") -> DataFrame:
     """Per customer: the booking of the earliest ticket and the number of valid bookings.
 
-    total_purchases is NULL when no booking of the customer has a recognised status. The
+    _total_purchases is NULL when no booking of the customer has a recognised status. The
     earliest booking is found with a fixed-width order key (so both aggregations stay hash
     aggregations) and joined back on (customer, key), which is unique, so even the bookings of
-    a hot account spread evenly over the join's partitions.
+    a hot account spread evenly over the join's partitions. `state` is the prefix of the statistics
+    to use.
     """
-    order = ticket_order_key("purchase_date", "_group_first_sale")
+    order = ticket_order_key("purchase_date", f"{state}_group_first_sale")
     bookings = groups.groupBy("customer_id", "booking_ref").agg(
-        F.sum("_group_approved").alias("_ba"),
-        F.sum("_group_canceled").alias("_bc"),
+        F.sum(f"{state}_group_approved").alias("_ba"),
+        F.sum(f"{state}_group_canceled").alias("_bc"),
         F.min(order).alias("_border"),
     )
     recognised = (F.col("_ba") + F.col("_bc")) > 0
     valid = booking_validity(F.col("_ba"), F.col("_bc"), F.col("booking_ref"))
     per_customer = bookings.groupBy("customer_id").agg(
         F.min("_border").alias("_first_order"),
-        F.sum(F.when(recognised, valid)).cast("bigint").alias("total_purchases"),
+        F.sum(F.when(recognised, valid)).cast("bigint").alias("_total_purchases"),
     )
     firsts = bookings.select(
         F.col("customer_id").alias("_f_customer_id"), F.col("_border").alias("_f_order"),
@@ -84,7 +90,7 @@ def customer_outcomes(groups: DataFrame) -> DataFrame:
         (per_customer["customer_id"] == firsts["_f_customer_id"]) & (per_customer["_first_order"] == firsts["_f_order"]),
         "left",
     )
-    return j.select("customer_id", "_first_booking_ref", "total_purchases")
+    return j.select("customer_id", "_first_booking_ref", "_total_purchases")
 
 
 def written_purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED) -> DataFrame:
@@ -98,6 +104,50 @@ def written_purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, c
     return materialize(sales.sparkSession, purchase_groups(sales, approved, canceled), "purchase-groups")
 
 
+def with_outcomes(groups: DataFrame, states: tuple[str, ...] = ("",)) -> DataFrame:
+    """Purchase rows with the first-purchase flag, the customer's total and the allocated counts.
+
+    Within a leg only the group holding the lowest sale id receives the counts; the others get 0
+    and 0. When the customer, booking or channel is NULL that group's sum is NULL if it holds a
+    single row (a lone NULL) and 0 otherwise. Rows may carry their statistics in several states,
+    told apart by a prefix; each state gets its own columns, and all share the window over the leg.
+    """
+    leg = Window.partitionBy(*LEG_KEYS)
+    rows = groups.select(
+        "*",
+        *[F.min(f"{s}_group_first_sale").over(leg).alias(f"{s}_leg_first_sale") for s in states],
+        *[F.sum(f"{s}_group_approved").over(leg).alias(f"{s}_leg_approved") for s in states],
+        *[F.sum(f"{s}_group_canceled").over(leg).alias(f"{s}_leg_canceled") for s in states],
+    )
+    null_key = F.col("customer_id").isNull() | F.col("booking_ref").isNull() | F.col("purchase_type").isNull()
+    for s in states:
+        outcomes = customer_outcomes(groups, s).select(
+            F.col("customer_id").alias("_o_customer_id"),
+            "_first_booking_ref",
+            F.col("_total_purchases").alias(f"{s}_total_purchases"),
+        )
+        carrier = F.col(f"{s}_group_first_sale") == F.col(f"{s}_leg_first_sale")
+        lone_null = F.when(F.col(f"{s}_group_rows") == 1, F.lit(None).cast("bigint")).otherwise(F.lit(0))
+
+        def allocated(leg_count: Column) -> Column:
+            return F.when(~carrier, F.lit(0)).when(null_key, lone_null).otherwise(leg_count).cast("bigint")
+
+        rows = (
+            rows.join(outcomes, rows["customer_id"] == outcomes["_o_customer_id"], "left")
+            .withColumns(
+                {
+                    f"{s}_is_first_purchase": first_purchase_flag(
+                        F.col("customer_id"), F.col("booking_ref"), F.col("_first_booking_ref")
+                    ),
+                    f"{s}_approved_tickets": allocated(F.col(f"{s}_leg_approved")),
+                    f"{s}_canceled_tickets": allocated(-F.col(f"{s}_leg_canceled")),
+                }
+            )
+            .drop("_o_customer_id", "_first_booking_ref")
+        )
+    return rows
+
+
 def purchase_rollup(
     sales: DataFrame,
     approved: str = STATUS_APPROVED,
@@ -107,39 +157,18 @@ def purchase_rollup(
     """Purchase rows on eight keys with summed allocated ticket counts.
 
     The first-purchase flag and the customer total are functions of the customer and booking,
-    so grouping on eight keys equals grouping on the six purchase keys. Within a leg only the
-    group holding the lowest sale id receives the counts; the others get 0 and 0. When the
-    customer, booking or channel is NULL that group's sum is NULL if it holds a single row
-    (a lone NULL) and 0 otherwise.
+    so grouping on eight keys equals grouping on the six purchase keys.
     """
     if groups is None:
         groups = written_purchase_groups(sales, approved, canceled)
-    leg = Window.partitionBy(*LEG_KEYS)
-    g = groups.select(
-        "*",
-        F.min("_group_first_sale").over(leg).alias("_leg_first_sale"),
-        F.sum("_group_approved").over(leg).alias("_leg_approved"),
-        F.sum("_group_canceled").over(leg).alias("_leg_canceled"),
-    )
-    outcomes = customer_outcomes(groups).withColumnRenamed("customer_id", "_o_customer_id")
-    j = g.join(outcomes, g["customer_id"] == outcomes["_o_customer_id"], "left")
+    found = ("is_first_purchase", "total_purchases", "approved_tickets", "canceled_tickets")
+    return with_outcomes(groups).select(*PURCHASE_KEYS, *[F.col(f"_{c}").alias(c) for c in found])
 
-    carrier = F.col("_group_first_sale") == F.col("_leg_first_sale")
-    null_key = F.col("customer_id").isNull() | F.col("booking_ref").isNull() | F.col("purchase_type").isNull()
-    lone_null = F.when(F.col("_group_rows") == 1, F.lit(None).cast("bigint")).otherwise(F.lit(0))
-
-    def allocated(leg_count: Column) -> Column:
-        return F.when(~carrier, F.lit(0)).when(null_key, lone_null).otherwise(leg_count).cast("bigint")
-
-    return j.select(
-        *PURCHASE_KEYS,
-        first_purchase_flag(F.col("customer_id"), F.col("booking_ref"), F.col("_first_booking_ref")).alias(
-            "is_first_purchase"
-        ),
-        F.col("total_purchases"),
-        allocated(F.col("_leg_approved")).alias("approved_tickets"),
-        allocated(-F.col("_leg_canceled")).alias("canceled_tickets"),
-    )
+
+def state_label(state: str) -> Column:
+    """The purchase label of a row of `with_outcomes` in one state."""
+    net = net_status(f"{state}_approved_tickets", f"{state}_canceled_tickets")
+    return purchase_class(f"{state}_total_purchases", net, f"{state}_is_first_purchase")
 
 
 def classify_purchases(rollup: DataFrame) -> DataFrame:

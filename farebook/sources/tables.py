@@ -40,10 +40,12 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
     Used where an iterative job would otherwise grow its plan with every round; unlike a local
     checkpoint the data survives the loss of an executor. Once the result is no longer read,
-    `drop_materialized` removes the folder.
+    `drop_materialized` removes the folder; what is left is deleted when the application ends.
     """
     path = new_state_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 
