@@ -22,6 +22,7 @@ from farebook.plans.report import purchase_report as report_plan
 from farebook.sources import landed
 from farebook.plans import customers as customer_plans
 from farebook.plans import refresh as refresh_plans
+from farebook.sources.csv_files import landed_lines_from_files
 from farebook.sources.tables import read_table, state_root
 from farebook.streaming import jobs as stream_jobs
 
@@ -337,6 +338,19 @@ def end_to_end_refresh(spark: SparkSession, folder: str, min_year: int = 2024) -
     return refresh_plans.end_to_end_refresh(spark, _lines(spark, folder), "farebook_refresh", min_year)
 
 
+def refresh_from_csv_files(
+    spark: SparkSession,
+    landing_folder: str,
+    database: str = "farebook_refresh",
+    min_year: int = 2024,
+    pattern: str = "*.csv",
+) -> DataFrame:
+    """The CSV files under a landing folder (sales under `compras/`, customers under `clientes/`) to
+    the purchases and customer tables and the report."""
+    lines = landed_lines_from_files(spark, landing_folder, pattern)
+    return refresh_plans.end_to_end_refresh(spark, lines, database, min_year)
+
+
 def resume_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales files ingested once each across runs that may stop and restart."""
     return refresh_plans.resume_file_ingest(spark, _lines(spark, folder), job_folder(spark, "resume_file_ingest", folder))
@@ -436,7 +450,7 @@ def shared_booking_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Buying customers clustered by recency, frequency and ticket volume."""
-    return models.customer_segments(_tickets(spark, folder))
+    return models.customer_segments(_tickets(spark, folder), _profiles(spark, folder))
 
 
 def repurchase_propensity(spark: SparkSession, folder: str) -> DataFrame:

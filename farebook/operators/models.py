@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farebook.operators.customers import customer_dim
 from farebook.operators.tickets import booking_net_status, customer_purchase_counts, fill_destination
 from farebook.schema import STATUS_APPROVED, STATUS_CANCELED
+from farebook.sources.tables import materialize
 
 HASHED_FEATURES = 1 << 12
 
@@ -54,11 +55,18 @@ def rfm_features(tickets: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments(tickets: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def registered_bands(profiles: DataFrame) -> DataFrame:
+    """One age band for each registered customer, the least where its records differ."""
+    dim = customer_dim(profiles).where(F.col("customer_id").isNotNull())
+    return dim.groupBy("customer_id").agg(F.min("age_band").alias("age_band"))
+
+
+def customer_segments(tickets: DataFrame, profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Segments of buying customers by recency, frequency and ticket volume (KMeans on
-    log-scaled, standardised features). A customer without a dated purchase gets the largest
-    recency seen, i.e. counts as least recent."""
-    feats = rfm_features(tickets)
+    log-scaled, standardised features), with the age band that the register gives, to describe
+    them by (NULL: not registered). A customer without a dated purchase gets the largest recency
+    seen, i.e. counts as least recent. The features are written once and read by every step."""
+    feats = materialize(tickets.sparkSession, rfm_features(tickets), "segment-features")
     max_recency = feats.select(F.max("recency_days")).scalar()
     prepared = feats.select(
         "*",
@@ -74,8 +82,10 @@ def customer_segments(tickets: DataFrame, k: int = 4, seed: int = 7) -> DataFram
         ]
     )
     model = pipeline.fit(prepared)
-    return model.transform(prepared).select(
-        "customer_id", "recency_days", "frequency", "ticket_volume", F.col("segment").cast("int")
+    return (
+        model.transform(prepared)
+        .join(registered_bands(profiles), "customer_id", "left")
+        .select("customer_id", "recency_days", "frequency", "ticket_volume", F.col("segment").cast("int"), "age_band")
     )
 
 
@@ -83,23 +93,32 @@ def customer_segments(tickets: DataFrame, k: int = 4, seed: int = 7) -> DataFram
 
 
 def _bookings(tickets: DataFrame) -> DataFrame:
-    """One row per booking with a customer and reference: first date, seats, legs, channel,
-    destination, cancellations and validity."""
+    """One row per booking with a customer, a reference and an approved ticket: first date, seats,
+    legs, channel, destination, validity, and the day on which a cancelled booking was known to be so.
+
+    Everything but the last two comes from approved tickets alone, which stay as they are when the
+    booking is cancelled later, so these columns tell nothing about its outcome."""
     t = fill_destination(tickets).where(F.col("customer_id").isNotNull() & F.col("booking_ref").isNotNull())
+    approved = F.col("sale_status") == F.lit(STATUS_APPROVED)
+    canceled = F.col("sale_status") == F.lit(STATUS_CANCELED)
+    cancellations = F.count_if(canceled)
+    known = F.max(F.when(canceled, F.greatest("purchase_date", F.to_date("landed_at"))))
     return (
         t.groupBy("customer_id", "booking_ref")
         .agg(
-            F.min("purchase_date").alias("booking_date"),
-            F.count_if(F.col("sale_status") == F.lit(STATUS_APPROVED)).alias("seats"),
-            F.count_if(F.col("sale_status") == F.lit(STATUS_CANCELED)).alias("cancellations"),
-            F.count_distinct("destination").alias("legs"),
+            F.min(F.when(approved, F.col("purchase_date"))).alias("booking_date"),
+            F.count_if(approved).alias("seats"),
+            F.count_distinct(F.when(approved, F.col("destination"))).alias("legs"),
             # One representative channel and destination per booking, chosen by hash so the
             # aggregation stays fixed-width; the models only need a stable category value.
-            F.min(F.xxhash64("purchase_type")).cast("string").alias("channel"),
-            F.min(F.xxhash64("destination")).cast("string").alias("destination"),
+            F.min(F.when(approved, F.xxhash64("purchase_type"))).cast("string").alias("channel"),
+            F.min(F.when(approved, F.xxhash64("destination"))).cast("string").alias("destination"),
+            (F.count_if(approved) > cancellations).cast("int").alias("is_valid"),
+            known.alias("_last_cancellation"),
         )
-        .where(F.col("booking_date").isNotNull())
-        .withColumn("is_valid", (F.col("seats") > F.col("cancellations")).cast("int"))
+        .where((F.col("seats") > 0) & F.col("booking_date").isNotNull())
+        .withColumn("cancelled_on", F.when(F.col("is_valid") == 0, F.col("_last_cancellation")))
+        .drop("_last_cancellation")
     )
 
 
@@ -133,14 +152,12 @@ def first_purchases(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     ranked = valid.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= 2)
     firsts = ranked.where(F.col("_n") == 1).drop("_n")
     seconds = ranked.where(F.col("_n") == 2).select("customer_id", F.col("booking_date").alias("second_date"))
-    dim = customer_dim(profiles).where(F.col("customer_id").isNotNull())
-    register = dim.groupBy("customer_id").agg(F.min("age_band").alias("age_band"))
     signups = profiles.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("signup_date").alias("_signup")
     )
     return (
         firsts.join(seconds, "customer_id", "left")
-        .join(register, "customer_id", "left")
+        .join(registered_bands(profiles), "customer_id", "left")
         .join(signups, "customer_id", "left")
         .withColumn("age_band", F.coalesce("age_band", F.lit("unregistered")))
         .withColumn("signup_days", F.coalesce(F.datediff("booking_date", "_signup"), F.lit(-1)).cast("double"))
@@ -148,7 +165,7 @@ def first_purchases(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-REPURCHASE_NUMERIC = ["seats", "legs", "cancellations", "signup_days"]
+REPURCHASE_NUMERIC = ["seats", "legs", "signup_days"]
 REPURCHASE_CATEGORICAL = ["channel", "age_band"]
 
 
@@ -181,18 +198,21 @@ def repurchase_propensity(tickets: DataFrame, profiles: DataFrame, horizon_days:
 
 
 def booking_history(bookings: DataFrame) -> DataFrame:
-    """Each booking with the customer's earlier bookings and earlier invalid bookings (those
-    dated before it). Counts come from a running sum over the per-day table of each customer,
-    which holds one row per date, so a hot account never lands whole in one task."""
-    per_day = bookings.groupBy("customer_id", "booking_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(1 - F.col("is_valid")).alias("_bad")
+    """Each booking with what was known of its customer on the days before it: earlier bookings, and
+    earlier bookings whose cancellation had arrived by then. Counts come from a running sum over
+    the per-day table of each customer, which holds one row per date, so a hot account never
+    lands whole in one task."""
+    made = bookings.select("customer_id", F.col("booking_date").alias("_day"), F.lit(1).alias("_made"), F.lit(0).alias("_lost"))
+    lost = bookings.where(F.col("cancelled_on").isNotNull()).select(
+        "customer_id", F.col("cancelled_on").alias("_day"), F.lit(0).alias("_made"), F.lit(1).alias("_lost")
     )
-    before = Window.partitionBy("customer_id").orderBy("booking_date").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = made.unionByName(lost).groupBy("customer_id", "_day").agg(F.sum("_made").alias("_made"), F.sum("_lost").alias("_lost"))
+    before = Window.partitionBy("customer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.select(
         "customer_id",
-        "booking_date",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("double").alias("prior_bookings"),
-        F.coalesce(F.sum("_bad").over(before), F.lit(0)).cast("double").alias("prior_cancelled"),
+        F.col("_day").alias("booking_date"),
+        F.coalesce(F.sum("_made").over(before), F.lit(0)).cast("double").alias("prior_bookings"),
+        F.coalesce(F.sum("_lost").over(before), F.lit(0)).cast("double").alias("prior_cancelled"),
     )
     return bookings.join(per_day, ["customer_id", "booking_date"])
 
@@ -202,9 +222,9 @@ CANCEL_CATEGORICAL = ["channel", "destination"]
 
 
 def cancellation_sets(tickets: DataFrame, new_days: int = 90) -> tuple[DataFrame, DataFrame]:
-    """Bookings with recognised statuses split by date: older ones labelled (1 = cancelled, not
-    valid) for training, those of the last `new_days` days to score."""
-    b = booking_history(_bookings(tickets).where((F.col("seats") + F.col("cancellations")) > 0))
+    """Bookings split by date: older ones labelled (1 = cancelled, not valid) for training, those of
+    the last `new_days` days to score."""
+    b = booking_history(_bookings(tickets))
     b = b.withColumn("label", (1 - F.col("is_valid")).cast("double"))
     cutoff = F.date_sub(F.lit(_latest_date(tickets)), new_days)
     return b.where(F.col("booking_date") <= cutoff), b.where(F.col("booking_date") > cutoff)

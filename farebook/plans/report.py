@@ -11,8 +11,8 @@ from farebook.schema import REPORT_COLUMNS
 def purchase_report(purchases: DataFrame, customer_dim: DataFrame, min_year: int | None = 2024) -> DataFrame:
     """Purchases dated on or after 1 January of `min_year`, left-joined to the dimension.
 
-    The year test compares dates, so it reaches the Parquet scan as a pushed filter; labels were
-    computed on all history before the filter. A customer present k times in the dimension gives
+    The year test compares dates, so over the published purchases table it reaches the Parquet scan as
+    a pushed filter; labels were computed on all history before the filter. A customer present k times in the dimension gives
     k rows; no match or a NULL customer gives one row with a NULL band. With `min_year` None
     every purchase row is reported, undated ones included.
     """

@@ -35,6 +35,12 @@ def new_state_path(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(state_root(spark), "farebook", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run wrote deleted when the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a fresh folder under the state root and read it back, cutting lineage.
 
@@ -44,8 +50,7 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_state_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    delete_on_exit(spark, path)
     return spark.read.parquet(path)
 
 

@@ -196,7 +196,8 @@ def test_files_on_disk_parse_like_their_lines(spark):
             continue
         with open(target, "w", encoding="utf-8", newline="") as f:
             f.write("\n".join(line for _, line in sorted(rows)) + "\n")
-        written[target] = [line for _, line in sorted(rows)]
+        # A byte-order mark belongs to the file, not to its first line.
+        written[target] = [line.removeprefix("\ufeff") for _, line in sorted(rows)]
     got = landed_lines_from_files(spark, root).collect()
     by_file = {}
     for r in got:
@@ -204,3 +205,22 @@ def test_files_on_disk_parse_like_their_lines(spark):
     assert {k: [l for _, l in sorted(v)] for k, v in by_file.items()} == written
     parsed = good_rows(parse_sales_lines(spark.createDataFrame(got)), SALES_TYPES)
     assert sorted(r.sale_id for r in parsed.collect()) == [1, 2]
+
+
+def test_a_file_split_over_tasks_keeps_its_line_numbers(spark):
+    from farebook.sources.csv_files import landed_lines_from_files
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up lines of uneven length, one of them empty.
+    lines = [f"{i}," + "x" * (i % 50) if i != 7 else "" for i in range(5000)]
+    with open(f"{root}/big.csv", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    open(f"{root}/empty.csv", "w").close()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = landed_lines_from_files(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.line for r in sorted(got, key=lambda r: r.line_number)] == lines
+    assert sorted(r.line_number for r in got) == list(range(1, 5001))

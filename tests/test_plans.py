@@ -1,6 +1,7 @@
 """Plan shape: pruned single scan, no Python evaluation, pushed date filter."""
 
-from farebook.plans.purchases import purchase_groups, purchases
+from farebook.plans.purchases import build_purchases, purchase_groups, purchases
+from farebook.plans.refresh import relabel_diff
 from farebook.plans.report import purchase_report
 from farebook.operators.customers import customer_dim
 from farebook.sources.tables import read_table
@@ -21,8 +22,21 @@ def test_purchases_plan_scans_tickets_once_without_python(spark):
     assert "SortAggregate" not in plan
 
 
-def test_report_pushes_the_date_filter_to_the_scan(spark):
+def test_report_over_the_published_table_pushes_the_date_filter_to_the_scan(spark):
     folder = data_dir("sf0.001")
-    rep = purchase_report(purchases(read_table(spark, folder, "tickets")), customer_dim(read_table(spark, folder, "customer_profiles")), 2024)
-    rep.collect()
-    assert "Cartesian" not in _plan(rep)
+    facts = build_purchases(spark, read_table(spark, folder, "tickets"), "plan_test")
+    rep = purchase_report(facts, customer_dim(read_table(spark, folder, "customer_profiles")), 2024)
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(rep)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert "GreaterThanOrEqual(purchase_date,2024-01-01)" in plan
+    assert "Cartesian" not in plan
+
+
+def test_relabel_diff_scans_the_tickets_once(spark):
+    # Everything after the one grouping reads the written purchase rows, so the tickets are gone from the plan.
+    plan = _plan(relabel_diff(read_table(spark, data_dir("sf0.001"), "tickets"), "2025-07-01 00:00:00"))
+    assert "tickets.parquet" not in plan and "FullOuter" not in plan
