@@ -116,8 +116,13 @@ def language_network(documents: DataFrame, rows: int = 6_000) -> ByteNetwork | N
     The sample leaves out the held-out fold; both its documents and the windows' places follow from
     hashes of the ids. None if no document has a language."""
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    known = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~in_fold(F.col("doc_id"), 5, 0))
-    sample = known.select("doc_id", "lang", F.substring("text", place, F.lit(WINDOW)).alias("part")).orderBy(F.xxhash64("doc_id"), "lang", "part").limit(rows).collect()
+    known = documents.where(F.col("lang").isNotNull() & ~in_fold(F.col("doc_id"), 5, 0))
+    # Ids are taken in the order of their hash. Only a fourfold surplus is looked at, so that what all tasks
+    # together send to the driver doesn't grow with the documents. The count reads no texts.
+    share = 4 * rows / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.xxhash64("doc_id") < F.lit(int(share * 2**64) - 2**63))
+    sample = known.where(F.length("text") > 0).select("doc_id", "lang", F.substring("text", place, F.lit(WINDOW)).alias("part")).orderBy(F.xxhash64("doc_id"), "lang", "part").limit(rows).collect()
     if not sample:
         return None
     windows = np.concatenate([byte_windows(np.frombuffer(r["part"].encode(), np.uint8))[:1] for r in sample])
