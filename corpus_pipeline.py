@@ -26,8 +26,11 @@ def well_rated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mostly_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the line labels and base rules."""
-    model = line_model(docs, read_table(spark, folder, "labels"))
+    """Documents that pass the line labels and base rules.
+
+    The line model learns from all labelled `documents`; among those still here, hardly any are
+    badly rated."""
+    model = line_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     return label_lines(rows, model, carry=("document",)).where("kept").select("document.*")
 

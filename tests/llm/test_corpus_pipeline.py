@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from farebook.llm.labelled import in_fold
 from farebook.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -17,3 +20,11 @@ def test_stages_keep_columns_and_clean_documents(spark):
         docs, before = after, after.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_line_labels_learn_from_documents_that_are_gone(spark):
+    folder = data_dir("sf0.1")
+    labels = read_table(spark, folder, "labels").where("quality = 0")
+    docs = read_table(spark, folder, "documents")
+    bad = docs.where(in_fold(F.col("doc_id"), 4, 2) & (F.size(F.split("text", r"\s+")) > 60)).join(labels, "doc_id", "left_semi")
+    assert corpus_pipeline.mostly_content(spark, bad, folder).count() < 0.1 * bad.count()
