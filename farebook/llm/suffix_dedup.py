@@ -35,8 +35,8 @@ def repeats_in_bucket(pieces: list[bytes], leads: np.ndarray, windows: np.ndarra
 
     Piece i holds `windows[i]` windows in a row; its anchor lies `leads[i]` bytes after its start.
     The mask has the windows of all pieces in their order. Sorting uses three numbers for each
-    suffix: its first eight bytes, the rank of the string at its first cover position, and the last
-    eight of its `width` bytes.
+    suffix: its first eight bytes, the rank of the string at its first cover position together with
+    the distance to there, and the last eight of its `width` bytes.
     """
     pads = (-leads) % PERIOD
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -52,7 +52,7 @@ def repeats_in_bucket(pieces: list[bytes], leads: np.ndarray, windows: np.ndarra
     for k in range(8):
         eight = (eight << np.uint64(8)) | text[k : len(text) - 7 + k]
 
-    keys = eight[starts], ranks[-(-starts // PERIOD)], eight[starts + width - 8]
+    keys = eight[starts], ranks[-(-starts // PERIOD)] * PERIOD + starts % PERIOD, eight[starts + width - 8]
     order = np.lexsort(keys[::-1])
     equal = np.ones(max(len(order) - 1, 0), bool)
     for key in keys:

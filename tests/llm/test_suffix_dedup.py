@@ -44,6 +44,18 @@ def test_equals_a_comparison_of_all_windows(spark):
         assert hashlib.sha256(got[doc].kept).digest()
 
 
+def test_windows_between_rule_lines_are_told_apart(spark):
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    rows = []
+    for i in range(0, 120, 3):
+        # made-up boxed passages: rule lines whose starts lie 92 bytes apart
+        box = "=" * 12 + letters(80) + "=" * 12
+        rows += [(i, letters(50) + box + letters(50)), (i + 1, letters(50) + box + letters(50)), (i + 2, letters(9) + box[2:] + letters(50))]
+    got = remove_repeated_spans(spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == expected(rows, 100)
+
+
 def test_common_anchors_are_split_without_a_change(spark):
     rows = invented_rows(2)
     documents = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
