@@ -9,17 +9,17 @@ Only suffixes that can repeat get that far. Each window of `width` bytes belongs
 its own bytes choose (`sequences.anchored_runs`). Runs of windows that stand elsewhere as a whole,
 or whose anchor stands nowhere else, are decided from their names alone. The suffixes of the others
 share buckets with those of the same anchor. They lie in the bucket with their anchors at multiples
-of the cover's period, so equal suffixes meet the cover after equally many bytes.
+of the cover's period, so equal suffixes meet the cover after equally many bytes. A common anchor is
+dealt over many buckets, and what is left in each is compared once more over all of them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebook.llm.anchored import one_row_per_id, resolve_runs, whole_spans, window_runs, with_null_id
@@ -65,8 +65,8 @@ def repeats_in_bucket(pieces: list[bytes], leads: np.ndarray, windows: np.ndarra
 def _suffix_pieces(documents: DataFrame, runs: DataFrame, width: int, buckets: int, split_above: int) -> DataFrame:
     """The bytes under each open run, with its bucket.
 
-    Runs whose anchor has over `split_above` rivals are cut into single windows, dealt by their own
-    bytes, so that a common anchor fills many buckets."""
+    The runs of an anchor with over `split_above` rivals are `common`: they are dealt over so many
+    buckets that about `split_above` of them share one, however large the collection is."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,21 +76,16 @@ def _suffix_pieces(documents: DataFrame, runs: DataFrame, width: int, buckets: i
                 for run in own:
                     if run["repeated"]:
                         continue
-                    start, lead, windows = run["start"], run["lead"], run["windows"]
-                    if run["rivals"] <= split_above:
-                        rows.append((run["anchor"] % buckets, key, start, windows, lead, text[start : start + windows + width - 1]))
-                        continue
-                    for k in range(windows):
-                        piece = text[start + k : start + k + width]
-                        bucket = int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little") % buckets
-                        rows.append((bucket, key, start + k, 1, lead - k, piece))
+                    start, windows, shares = run["start"], run["windows"], -(-run["rivals"] // split_above)
+                    bucket = hash((run["anchor"], hash((key, start)) % shares)) % buckets
+                    rows.append((bucket, key, start, windows, run["lead"], shares > 1, text[start : start + windows + width - 1]))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["bucket", "doc_id", "start", "windows", "lead", "piece"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()), strict=True)], names=["bucket", "doc_id", "start", "windows", "lead", "common", "piece"])
 
     return (
         documents.join(runs, "doc_id")
         .select("doc_id", "text", "runs")
-        .mapInArrow(cut, "bucket long, doc_id long, start int, windows int, lead int, piece binary")
+        .mapInArrow(cut, "bucket long, doc_id long, start int, windows int, lead int, common boolean, piece binary")
     )
 
 
@@ -108,7 +103,8 @@ def repeated_spans(documents: DataFrame, width: int = 100, gram: int = 32, split
     def sort_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         windows, leads, starts = (table[c].to_numpy().astype(np.int64) for c in ("windows", "lead", "start"))
-        repeated = repeats_in_bucket(table["piece"].to_pylist(), leads, windows, width)
+        pieces = table["piece"].to_pylist()
+        repeated = repeats_in_bucket(pieces, leads, windows, width)
         row = np.repeat(np.arange(len(windows)), windows)
         at = np.repeat(starts - (np.cumsum(windows) - windows), windows) + np.arange(len(row))
         edge = np.ones(len(row) + 1, bool)
@@ -116,10 +112,18 @@ def repeated_spans(documents: DataFrame, width: int = 100, gram: int = 32, split
         edges = np.flatnonzero(edge)
         first, last = edges[:-1], edges[1:] - 1
         first, last = first[repeated[first]], last[repeated[first]]
-        return pa.table({"doc_id": table["doc_id"].take(pa.array(row[first])), "start": pa.array(at[first].astype(np.int32)), "end": pa.array((at[last] + width).astype(np.int32))})
+        unsettled = np.flatnonzero(~repeated & table["common"].to_numpy()[row])
+        offsets = at[unsettled] - starts[row[unsettled]]
+        copies = [pieces[i][k : k + width] for i, k in zip(row[unsettled].tolist(), offsets.tolist(), strict=True)]
+        first, last = np.append(first, unsettled), np.append(last, unsettled)
+        return pa.table({"doc_id": table["doc_id"].take(pa.array(row[first])), "start": pa.array(at[first].astype(np.int32)), "end": pa.array((at[last] + width).astype(np.int32)), "window": pa.array([None] * (len(first) - len(copies)) + copies, pa.binary())})
 
     pieces = _suffix_pieces(documents, runs, width, buckets, split_above)
-    in_buckets = pieces.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
+    in_buckets = pieces.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int, window binary")
+    # Rows with a window are the first copies of their bucket; those without one are repeats already.
+    settled = F.col("window").isNull()
+    copies = Window.partitionBy("window", F.when(settled, F.col("doc_id"))).orderBy("doc_id", "start")
+    in_buckets = in_buckets.withColumn("repeated", settled | (F.row_number().over(copies) > 1)).where("repeated")
     in_buckets = in_buckets.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("others"))
     return runs.join(in_buckets, "doc_id", "left").select(
         "doc_id", F.concat(whole_spans(width), F.coalesce("others", F.array())).alias("spans")

@@ -1,7 +1,9 @@
 import hashlib
 import random
 
-from farebook.llm.suffix_dedup import remove_repeated_spans, repeated_spans
+from farebook.llm.anchored import resolve_runs, window_runs
+from farebook.llm.sequences import byte_items
+from farebook.llm.suffix_dedup import _suffix_pieces, remove_repeated_spans, repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -66,7 +68,19 @@ def test_common_anchors_are_split_without_a_change(spark):
             found[r.doc_id] = {i for s in r.spans for i in range(s.start, s.end)}
         return found
 
-    assert marks(1) == marks(10_000)
+    assert marks(1) == marks(7) == marks(10_000)
+
+
+def test_no_bucket_holds_all_copies_of_a_common_window(spark):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    passage = letters(150)
+    # made-up texts that share one passage in differing surroundings
+    documents = spark.createDataFrame([(i, letters(90) + passage + letters(90), "en") for i in range(600)], SCHEMA)
+    runs = resolve_runs(window_runs(documents, byte_items, 100, 32, within=True), within=True)
+    pieces = _suffix_pieces(documents, runs, 100, 64, split_above=20)
+    assert pieces.count() >= 600
+    assert pieces.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 300
 
 
 def test_repeated_and_null_ids_and_no_rows(spark):
