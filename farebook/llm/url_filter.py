@@ -2,8 +2,9 @@
 
 The paths of each host form a tree of templates. On every level, segments that vary freely become
 the wildcard `*`, and so do branches whose share of blocked addresses does not differ from that of
-their siblings. A template is rejected if the smoothed share of blocked addresses among its
-labelled ones is high. The labels are the verdicts of the rules themselves.
+their siblings, where both have labels to compare. A template is rejected if the share of blocked
+addresses among its own labelled ones is high, also once smoothed. The labels are the verdicts of the
+rules themselves.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def judge_urls(
     """`page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity` of every page.
 
     Templates name the first `levels` segments and take the rest as one. A segment is variable if
-    it is a number, or if its siblings have more than `variety` values for each address. A branch is
-    merged with its siblings unless its share of blocked addresses lies more than `spread` standard
-    errors from theirs. `purity` is the share of blocked ones in a template, drawn towards its
-    host's by `strength` addresses, and that towards one half; from `reject` on the verdict is block.
+    it is a number, or if it has at most 1 / `variety` addresses and its siblings have more than
+    `variety` values for each address. A branch is merged with its siblings if both have labelled
+    addresses and its share of blocked ones lies within `spread` standard errors of theirs. `purity`
+    is the share of blocked ones in a template, drawn towards its host's by `strength` addresses, and
+    that towards one half. The verdict is block if both `purity` and the share among the template's own
+    labelled addresses reach `reject`; a template without any is allowed.
     Each row is judged by itself, also with a null or repeated id; null addresses have an empty host
     and path and are allowed."""
     host, path = host_and_path(F.col("url"))
@@ -79,8 +82,9 @@ def judge_urls(
         siblings, others = F.col("all_l") - F.col("l"), F.col("all_b") - F.col("b")
         share, pooled = F.try_divide("b", "l"), F.try_divide("all_b", "all_l")
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("l")) + F.try_divide(F.lit(1), siblings)))
-        differs = F.coalesce(F.abs(share - F.try_divide(others, siblings)) > spread * error, F.lit(False))
-        varies = F.col("segment").rlike(r"^[0-9]+(\.[a-z]+)?$") | (F.col("values") > variety * F.col("all_n"))
+        differs = F.coalesce(F.abs(share - F.try_divide(others, siblings)) > spread * error, F.lit(True))
+        rare = F.col("n") * variety <= 1
+        varies = F.col("segment").rlike(r"^[0-9]+(\.[a-z]+)?$") | (rare & (F.col("values") > variety * F.col("all_n")))
         named = F.when(F.col("segment") == "", "").when(varies | ~differs, "*").otherwise(F.col("segment"))
         names = branches.join(parents, ["host", "template"]).select(*branch, named.alias("name"))
         urls = urls.join(names, branch).withColumn("template", F.concat("template", F.lit("/"), "name")).drop("segment", "name")
@@ -88,8 +92,9 @@ def judge_urls(
     of_template = urls.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
     of_host = of_template.groupBy("host").agg(((F.sum("b") + 0.5 * strength) / (F.sum("l") + strength)).alias("host_purity"))
     purity = (F.col("b") + strength * F.col("host_purity")) / (F.col("l") + strength)
-    judged = urls.join(of_template.join(of_host, "host").select("host", "template", purity.alias("purity")), ["host", "template"])
-    verdict = F.coalesce("ruled", F.when((F.col("purity") >= reject) & (F.col("host") != ""), "block").otherwise("allow"))
+    own = (F.col("l") > 0) & (F.col("b") >= reject * F.col("l"))
+    judged = urls.join(of_template.join(of_host, "host").select("host", "template", purity.alias("purity"), own.alias("own")), ["host", "template"])
+    verdict = F.coalesce("ruled", F.when(F.col("own") & (F.col("purity") >= reject) & (F.col("host") != ""), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")
 
 

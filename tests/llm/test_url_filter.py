@@ -32,3 +32,12 @@ def test_templates_learn_from_rules(spark):
     rows = [(i, f"http://a.net/{part}/{i}", None) for part in ("shop", "news") for i in range(100, 400)]
     got = {(r.template, r.rule is None, r.verdict) for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect()}
     assert got == {("/shop/*/", True, "block"), ("/shop/*/", False, "block"), ("/news/*/", True, "allow"), ("/news/*/", False, "allow")}
+
+
+def test_nothing_is_blocked_without_labels_of_its_own(spark):
+    # made-up hosts with blocked /de/ pages and unlabelled /en/ pages
+    sizes = {"a.com": (8, 50), "b.com": (6, 1), "c.com": (300, 40), "d.com": (20, 400)}
+    urls = [f"http://{host}/{part}/{page}{i}" for host, both in sizes.items() for part, n in zip(("de", "en"), both, strict=True) for i in range(n) for page in ("", "p")]
+    urls += [f"http://b2.com/{part}/x" for part in ["de"] * 6 + ["en"]]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {(r.path[:4], r.verdict) for r in got} == {("/de/", "block"), ("/en/", "allow")}
