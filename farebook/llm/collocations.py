@@ -29,7 +29,7 @@ ENDS_PIECE = ".,;:!?\n\v\f\r"
 #: The filter of frequent phrases has 2 to this power bits (8 MB).
 FILTER_BITS = 26
 #: Texts worked on together take up to this many bytes, or are a single one.
-PART = 8 << 20
+PART = 4 << 20
 OCCURRENCES = "lang string, words array<string>"
 COUNTS = "lang string, phrase string, n long"
 
@@ -38,15 +38,6 @@ _plain[ord("A") : ord("Z") + 1] += 32
 _plain[[ord(c) for c in ENDS_PIECE]] = ord(GAP)
 
 
-def _parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """The rows of each language, in parts of bounded size."""
-    part = np.cumsum(sizes) // PART
-    for lang in batch["lang"].unique().to_pylist():
-        mine = pc.equal(batch["lang"], lang).to_numpy(zero_copy_only=False)
-        for number in np.unique(part[mine]):
-            yield lang, batch.filter(pa.array(mine & (part == number)))
-
-
 def _split(texts: pa.Array) -> pa.Array:
     """The words of each text, with A-Z as a-z and a gap (or an empty word) wherever a piece ends."""
     plain = _plain[np.frombuffer(texts.buffers()[2] or b"", np.uint8)]
@@ -55,11 +46,19 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.replace_substring(ended, GAP, f" {GAP} "))
 
 
-def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.ListArray]]:
+    """Words in order, one list for each document, language by language and in parts of bounded size.
+
+    They are those of a stored relation, or else are split from `text`."""
     for batch in batches:
-        for lang, rows in _parts(batch, pc.binary_length(batch["text"]).to_numpy()):
-            words = _split(rows["text"])
-            yield pa.record_batch([pa.repeat(lang, len(words)), words], ["lang", "words"])
+        stored = "words" in batch.schema.names
+        sizes = 8 * pc.list_value_length(batch["words"]).to_numpy() if stored else pc.binary_length(batch["text"]).to_numpy()
+        part = np.cumsum(sizes) // PART
+        for lang in batch["lang"].unique().to_pylist():
+            mine = pc.equal(batch["lang"], lang).to_numpy(zero_copy_only=False)
+            for number in np.unique(part[mine]):
+                rows = batch.filter(pa.array(mine & (part == number)))
+                yield lang, rows["words"] if stored else _split(rows["text"])
 
 
 def phrases(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -82,19 +81,17 @@ def phrases(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, pa.Ar
     return start, number, texts
 
 
-def count_phrases(occurrences: DataFrame, length: int) -> DataFrame:
+def count_phrases(rows: DataFrame, length: int) -> DataFrame:
     """How often each phrase of `length` words occurs in each language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = 8 * pc.fill_null(pc.list_value_length(batch["words"]), 0).to_numpy()
-            for lang, rows in _parts(batch, sizes):
-                _, number, texts = phrases(rows["words"].flatten(), length)
-                n = np.bincount(number, minlength=len(texts))
-                found = pa.array(np.flatnonzero(n))
-                yield pa.record_batch([pa.repeat(lang, len(found)), texts.take(found), pa.array(n[n > 0])], ["lang", "phrase", "n"])
+        for lang, words in occurrences(batches):
+            _, number, texts = phrases(words.flatten(), length)
+            n = np.bincount(number, minlength=len(texts))
+            found = pa.array(np.flatnonzero(n))
+            yield pa.record_batch([pa.repeat(lang, len(found)), texts.take(found), pa.array(n[n > 0])], ["lang", "phrase", "n"])
 
-    return occurrences.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _places(lang: str, texts: pa.Array) -> np.ndarray:
@@ -120,7 +117,7 @@ def phrase_filter(frequent: DataFrame) -> np.ndarray:
     return table
 
 
-def keep_frequent(spark: SparkSession, occurrences: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
+def keep_frequent(spark: SparkSession, rows: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
     """The occurrences without words that stand in no frequent phrase of `length` words.
 
     Where the phrases at two neighbouring positions are both frequent, their words stay in a row; a gap
@@ -128,27 +125,25 @@ def keep_frequent(spark: SparkSession, occurrences: DataFrame, length: int, freq
     table = spark.sparkContext.broadcast(phrase_filter(frequent))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = 8 * pc.fill_null(pc.list_value_length(batch["words"]), 0).to_numpy()
-            for lang, rows in _parts(batch, sizes):
-                words = rows["words"].flatten()
-                start, number, texts = phrases(words, length)
-                place = _places(lang, texts)
-                start = start[(table.value[place >> 6] >> (place & 63) & 1).astype(bool)[number]]
-                if not len(start):
-                    continue
-                last = np.diff(start, append=len(words) + 1) != 1
-                taken = np.where(last, length + 1, 1)
-                before = np.cumsum(taken) - taken
-                place = np.repeat(start - before, taken) + np.arange(taken.sum())
-                place[(before + taken - 1)[last]] = len(words) - 1
-                row_ends = np.cumsum(pc.list_value_length(rows["words"]).to_numpy())
-                per_row = np.bincount(np.searchsorted(row_ends, start, "right"), weights=taken).astype(np.int64)
-                offsets = np.concatenate([[0], np.cumsum(per_row[per_row > 0])]).astype(np.int32)
-                kept = pa.ListArray.from_arrays(pa.array(offsets), words.take(pa.array(place)))
-                yield pa.record_batch([pa.repeat(lang, len(kept)), kept], ["lang", "words"])
-
-    return occurrences.mapInArrow(keep, OCCURRENCES)
+        for lang, lists in occurrences(batches):
+            words = lists.flatten()
+            start, number, texts = phrases(words, length)
+            place = _places(lang, texts)
+            start = start[(table.value[place >> 6] >> (place & 63) & 1).astype(bool)[number]]
+            if not len(start):
+                continue
+            last = np.diff(start, append=len(words) + 1) != 1
+            taken = np.where(last, length + 1, 1)
+            before = np.cumsum(taken) - taken
+            place = np.repeat(start - before, taken) + np.arange(taken.sum())
+            place[(before + taken - 1)[last]] = len(words) - 1
+            row = np.searchsorted(np.cumsum(pc.list_value_length(lists).to_numpy()), start, "right")
+            sizes = np.bincount(row, weights=taken).astype(np.int32)
+            offsets = np.concatenate([[0], np.cumsum(sizes[sizes > 0])]).astype(np.int32)
+            kept = pa.ListArray.from_arrays(pa.array(offsets), words.take(pa.array(place)))
+            yield pa.record_batch([pa.repeat(lang, len(kept)), kept], ["lang", "words"])
+
+    return rows.mapInArrow(keep, OCCURRENCES)
 
 
 def best_cuts(found: DataFrame, totals: DataFrame) -> DataFrame:
@@ -183,19 +178,18 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, fewest: int = 1
     Each row counts, also with a null or repeated id. A null text is empty, a null language `und`. Equal
     scores go by `a`, then by the phrase's bytes. Without rows, or with rare phrases only, nothing is
     returned."""
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    occurrences = texts.mapInArrow(split_texts, OCCURRENCES)
-    counts = materialize(spark, count_phrases(occurrences, 1), "word-counts")
+    rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = materialize(spark, count_phrases(rows, 1), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     levels = [counts.where(F.col("n") >= fewest).withColumn("size", F.lit(1))]
     for length in range(2, longest + 1):
-        kept = materialize(spark, keep_frequent(spark, occurrences, length - 1, levels[-1]), "phrase-occurrences")
+        kept = materialize(spark, keep_frequent(spark, rows, length - 1, levels[-1]), "phrase-occurrences")
         if length > 2:
-            drop_materialized(spark, occurrences)
-        occurrences = kept
-        frequent = count_phrases(occurrences, length).where(F.col("n") >= fewest).withColumn("size", F.lit(length))
+            drop_materialized(spark, rows)
+        rows = kept
+        frequent = count_phrases(rows, length).where(F.col("n") >= fewest).withColumn("size", F.lit(length))
         levels.append(materialize(spark, frequent, "frequent-phrases"))
-    drop_materialized(spark, occurrences)
+    drop_materialized(spark, rows)
 
     found = reduce(DataFrame.unionByName, levels)
     inner = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substr(phrase, length(substring_index(phrase, ' ', 1)) + 2)"))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,15 +49,26 @@ def invented_rows():
     return rows + [(None, None, None, None), (7, "", "pt", None), (7, "...", "de", None)]
 
 
-@pytest.mark.parametrize("part", [8 << 20, 500])
-def test_equals_counting_every_phrase(spark, monkeypatch, part):
-    monkeypatch.setattr(collocations, "PART", part)
+def test_equals_counting_every_phrase(spark):
     rows = invented_rows()
     documents = spark.createDataFrame(rows, SCHEMA).repartition(3)
     got = mine_collocations(spark, documents, fewest=8, top=40)
     assert sorted(map(tuple, got.collect())) == expected(rows, 8, 40)
 
 
+@pytest.mark.parametrize("part", [1, 500, 1 << 20])
+def test_parts_hold_every_phrase_once(monkeypatch, part):
+    monkeypatch.setattr(collocations, "PART", part)
+    rows = [(text or "", lang or "und") for _, text, lang, _ in invented_rows()]
+    batch = pa.record_batch([pa.array(column) for column in zip(*rows)], ["text", "lang"])
+    found = Counter()
+    for lang, words in collocations.occurrences([batch]):
+        _, number, texts = collocations.phrases(words.flatten(), 2)
+        found.update((lang, texts[i].as_py()) for i in number)
+    pieces = [(lang, re.findall(r"[^ \t]+", piece)) for text, lang in rows for piece in re.split("[.,;:!?\n-\r]", text.replace("N", "n").replace("Y", "y").replace("C", "c"))]
+    assert found == Counter((lang, f"{a} {b}") for lang, words in pieces for a, b in zip(words, words[1:]))
+
+
 def test_no_rows_and_one_long_text(spark):
     assert mine_collocations(spark, spark.createDataFrame([], SCHEMA)).count() == 0
     long_text = spark.range(1).select(F.lit(1).alias("doc_id"), F.repeat(F.lit("one two three "), 200_000).alias("text"), F.lit("en").alias("lang"))
