@@ -93,8 +93,15 @@ _SALE_ID_SHIFT = 9223372036854775808
 _DATE_FACTOR = 10**20
 
 
+def sale_order(sale_id: str | Column = "sale_id") -> Column:
+    """The place of a sale id among others: a missing one comes before all."""
+    return F.coalesce(col_of(sale_id), F.lit(-_SALE_ID_SHIFT))
+
+
 def ticket_order_key(date: str | Column = "purchase_date", sale_id: str | Column = "sale_id") -> Column:
-    """One fixed-width number ordering tickets like (NULL date first, date, sale id)."""
+    """One fixed-width number ordering tickets like (NULL date first, date, sale id).
+
+    NULL without a sale id; give it a `sale_order` where ids may be missing."""
     d = col_of(date)
     day = F.when(d.isNull(), F.lit(0)).otherwise(F.datediff(d, F.lit("0001-01-01").cast("date")) + 1)
     dec = "decimal(38,0)"

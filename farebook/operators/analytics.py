@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebook.functions.columns import sale_order
 from farebook.operators.quality import recognised_counts
 from farebook.operators.tickets import booking_validity, fill_destination, first_tickets
 from farebook.schema import STATUS_APPROVED
@@ -230,8 +231,8 @@ def first_booking_destination_share(tickets: DataFrame) -> DataFrame:
 
     Tickets are first reduced to one row for each customer, day and destination."""
     t = fill_destination(tickets).where(F.col("customer_id").isNotNull())
-    days = t.groupBy("customer_id", "purchase_date", "destination").agg(F.min("sale_id").alias("sale_id"))
-    firsts = first_tickets(days)
+    days = t.groupBy("customer_id", "purchase_date", "destination").agg(F.min(sale_order()).alias("sale_id"))
+    firsts = first_tickets(days, tied_by="destination")
     g = firsts.groupBy("destination").agg(F.count(F.lit(1)).alias("customers"))
     buyers = t.select(F.count_distinct("customer_id")).scalar()
     return g.withColumn("share", (F.col("customers") / buyers).cast("double"))

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebook.functions.columns import filled, is_approved, is_canceled, ticket_order_key
+from farebook.functions.columns import filled, is_approved, is_canceled, sale_order, ticket_order_key
 from farebook.schema import BOOKING_KEYS, FILL_VALUE, LEG_KEYS, STATUS_APPROVED, STATUS_CANCELED
 
 
@@ -43,7 +43,8 @@ def leg_ticket_counts(
 def allocate_ticket_counts(
     sales: DataFrame, approved: str = STATUS_APPROVED, canceled: str = STATUS_CANCELED
 ) -> DataFrame:
-    """Keep every ticket row; the leg's lowest sale id carries its counts, the others 0 and 0.
+    """Keep every ticket row; the leg's lowest sale id (a missing one before all others) carries its
+    counts, the others 0 and 0.
 
     The cancelled count is negated. A leg with a NULL customer, booking or channel gets NULL
     counts on its first row, as an unmatched lookup would. Of exact copies of the lowest sale id
@@ -61,7 +62,7 @@ def allocate_ticket_counts(
     leg = Window.partitionBy(*LEG_KEYS)
     keyed = t.where(~null_key).select(
         *ids,
-        (F.row_number().over(leg.orderBy(F.col("sale_id").asc_nulls_last())) == 1).alias("_first"),
+        (F.row_number().over(leg.orderBy(F.col("sale_id").asc_nulls_first())) == 1).alias("_first"),
         F.count_if(is_approved("sale_status", approved)).over(leg).alias("_approved"),
         F.count_if(is_canceled("sale_status", canceled)).over(leg).alias("_canceled"),
     )
@@ -72,11 +73,12 @@ def allocate_ticket_counts(
     )
 
     loose = t.where(null_key).select(*ids)
-    least = loose.groupBy(*LEG_KEYS).agg(F.min("sale_id").alias("_l_sale_id"))
+    least = loose.groupBy(*LEG_KEYS).agg(F.min(sale_order()).alias("_l_sale_id"))
     least = least.withColumnsRenamed({k: f"_l_{k}" for k in LEG_KEYS})
     copies = Window.partitionBy(*ids).orderBy("sale_id")
     numbered = loose.withColumn("_copy_no", F.row_number().over(copies))
-    same_leg = reduce(and_, [numbered[c].eqNullSafe(least[f"_l_{c}"]) for c in ids])
+    same_leg = reduce(and_, [numbered[c].eqNullSafe(least[f"_l_{c}"]) for c in LEG_KEYS])
+    same_leg = same_leg & (sale_order(numbered["sale_id"]) == least["_l_sale_id"])
     unmatched = F.when(F.col("_l_destination").isNull() | (F.col("_copy_no") > 1), zero)
     loose = numbered.join(least, same_leg, "left").select(
         *ids, unmatched.alias("approved_tickets"), unmatched.alias("canceled_tickets")
@@ -146,28 +148,31 @@ def ticket_sequence(sales: DataFrame) -> DataFrame:
     return j.select(*sales.columns, seq.alias("ticket_seq"))
 
 
-def first_tickets(sales: DataFrame) -> DataFrame:
+def first_tickets(sales: DataFrame, tied_by: str) -> DataFrame:
     """The earliest ticket row of each customer (NULL as one group): NULL date first, then by
-    date, then lowest sale id, whatever the status. Exact copies of it both appear.
+    date, then lowest sale id (a missing one first), then the least `tied_by`, whatever the status.
 
     A hash aggregation finds each customer's least fixed-width order key; joining back on
     (customer, key) picks the row and spreads a hot account's rows evenly, as the key is unique.
     """
-    keyed = sales.withColumn("_order", ticket_order_key())
+    keyed = sales.withColumn("_order", ticket_order_key("purchase_date", sale_order()))
     least = keyed.groupBy("customer_id").agg(F.min("_order").alias("_least"))
     least = least.select(F.col("customer_id").alias("_l_customer_id"), "_least")
     j = keyed.join(
         least, keyed["customer_id"].eqNullSafe(least["_l_customer_id"]) & (keyed["_order"] == least["_least"]), "inner"
     )
-    return j.drop("_order", "_l_customer_id", "_least")
+    tied = Window.partitionBy("customer_id", "_order").orderBy(tied_by)
+    first = j.withColumn("_place", F.row_number().over(tied)).where("_place = 1")
+    return first.drop("_order", "_l_customer_id", "_least", "_place")
 
 
 def first_booking(sales: DataFrame) -> DataFrame:
     """Per customer (NULL as one group), the sale id, booking and date of the earliest ticket.
 
     Tickets are first reduced to one row for each booking and day, so only those are shuffled."""
-    days = sales.groupBy("customer_id", "booking_ref", "purchase_date").agg(F.min("sale_id").alias("sale_id"))
-    return first_tickets(days.select("customer_id", "sale_id", "booking_ref", "purchase_date"))
+    days = sales.groupBy("customer_id", "booking_ref", "purchase_date").agg(F.min(sale_order()).alias("_first"))
+    sale_id = F.when(F.col("_first") != sale_order(F.lit(None)), F.col("_first")).alias("sale_id")
+    return first_tickets(days.select("customer_id", sale_id, "booking_ref", "purchase_date"), tied_by="booking_ref")
 
 
 def first_purchase_flag(customer: Column, booking: Column, first_booking_ref: Column) -> Column:

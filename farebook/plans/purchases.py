@@ -27,6 +27,7 @@ from farebook.functions.columns import (
     is_canceled,
     net_status,
     purchase_class,
+    sale_order,
     ticket_order_key,
 )
 from farebook.operators.tickets import booking_validity, fill_destination, first_purchase_flag
@@ -47,7 +48,7 @@ def purchase_group_stats(
     """The statistics that a purchase row keeps of its tickets, or of those for which `of` is true."""
     mine = F.lit(True) if of is None else of
     return {
-        "_group_first_sale": F.min(F.when(mine, F.col("sale_id"))),
+        "_group_first_sale": F.min(F.when(mine, sale_order())),
         "_group_rows": F.count_if(mine),
         "_group_approved": F.count_if(mine & is_approved("sale_status", approved)),
         "_group_canceled": F.count_if(mine & is_canceled("sale_status", canceled)),
@@ -66,8 +67,8 @@ def customer_outcomes(groups: DataFrame, state: str = "") -> DataFrame:
     _total_purchases is NULL when no booking of the customer has a recognised status. The
     earliest booking is found with a fixed-width order key (so both aggregations stay hash
     aggregations) and joined back on (customer, key), which is unique, so even the bookings of
-    a hot account spread evenly over the join's partitions. `state` is the prefix of the statistics
-    to use.
+    a hot account spread evenly over the join's partitions. Only tickets without a sale id can share
+    a key; of their bookings the least reference counts. `state` is the prefix of the statistics to use.
     """
     order = ticket_order_key("purchase_date", f"{state}_group_first_sale")
     bookings = groups.groupBy("customer_id", "booking_ref").agg(
@@ -90,6 +91,8 @@ def customer_outcomes(groups: DataFrame, state: str = "") -> DataFrame:
         (per_customer["customer_id"] == firsts["_f_customer_id"]) & (per_customer["_first_order"] == firsts["_f_order"]),
         "left",
     )
+    tied = Window.partitionBy("customer_id", "_first_order").orderBy("_first_booking_ref")
+    j = j.withColumn("_place", F.row_number().over(tied)).where("_place = 1")
     return j.select("customer_id", "_first_booking_ref", "_total_purchases")
 
 
@@ -104,18 +107,27 @@ def written_purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, c
     return materialize(sales.sparkSession, purchase_groups(sales, approved, canceled), "purchase-groups")
 
 
+def leg_place(state: str = "") -> Column:
+    """Orders the purchase rows of a leg by their first tickets; NULL for one without any in the state.
+
+    Date and month tell a leg's purchase rows apart. They only matter where sale ids are missing, as no
+    other id stands in two purchase rows."""
+    first = F.col(f"{state}_group_first_sale")
+    return F.when(first.isNotNull(), F.struct(first, "purchase_date", "purchase_month"))
+
+
 def with_outcomes(groups: DataFrame, states: tuple[str, ...] = ("",)) -> DataFrame:
     """Purchase rows with the first-purchase flag, the customer's total and the allocated counts.
 
-    Within a leg only the group holding the lowest sale id receives the counts; the others get 0
-    and 0. When the customer, booking or channel is NULL that group's sum is NULL if it holds a
+    Within a leg only the group holding the lowest sale id receives the counts (the earliest of those
+    with a missing id, if there are any); the others get 0 and 0. When the customer, booking or channel is NULL that group's sum is NULL if it holds a
     single row (a lone NULL) and 0 otherwise. Rows may carry their statistics in several states,
     told apart by a prefix; each state gets its own columns, and all share the window over the leg.
     """
     leg = Window.partitionBy(*LEG_KEYS)
     rows = groups.select(
         "*",
-        *[F.min(f"{s}_group_first_sale").over(leg).alias(f"{s}_leg_first_sale") for s in states],
+        *[F.min(leg_place(s)).over(leg).alias(f"{s}_leg_first") for s in states],
         *[F.sum(f"{s}_group_approved").over(leg).alias(f"{s}_leg_approved") for s in states],
         *[F.sum(f"{s}_group_canceled").over(leg).alias(f"{s}_leg_canceled") for s in states],
     )
@@ -126,7 +138,7 @@ def with_outcomes(groups: DataFrame, states: tuple[str, ...] = ("",)) -> DataFra
             "_first_booking_ref",
             F.col("_total_purchases").alias(f"{s}_total_purchases"),
         )
-        carrier = F.col(f"{s}_group_first_sale") == F.col(f"{s}_leg_first_sale")
+        carrier = leg_place(s) == F.col(f"{s}_leg_first")
         lone_null = F.when(F.col(f"{s}_group_rows") == 1, F.lit(None).cast("bigint")).otherwise(F.lit(0))
 
         def allocated(leg_count: Column) -> Column:
