@@ -19,9 +19,11 @@ from farebook.operators import tickets as ticket_ops
 from farebook.plans import ingest as ingest_plans
 from farebook.plans import purchases as purchase_plans
 from farebook.plans.report import purchase_report as report_plan
+from farebook.plans.report import report_as_of_purchase
 from farebook.sources import landed
 from farebook.plans import customers as customer_plans
 from farebook.plans import refresh as refresh_plans
+from farebook.plans import timeline as timeline_plans
 from farebook.sources.csv_files import landed_lines_from_files
 from farebook.sources.tables import read_table, state_root
 from farebook.streaming import jobs as stream_jobs
@@ -151,6 +153,13 @@ def purchase_report(spark: SparkSession, folder: str, min_year: int = 2024) -> D
     )
 
 
+def purchase_report_point_in_time(spark: SparkSession, folder: str, min_year: int = 2024) -> DataFrame:
+    """Labelled purchases from `min_year` on, with the age band that the register then held."""
+    return report_as_of_purchase(
+        purchase_plans.purchases(_tickets(spark, folder)), _profiles(spark, folder), _updates(spark, folder), min_year
+    )
+
+
 # --- data quality ---------------------------------------------------------------------------
 
 
@@ -327,6 +336,11 @@ def relabel_diff(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF)
     return refresh_plans.relabel_diff(_tickets(spark, folder), cutoff)
 
 
+def label_history(spark: SparkSession, folder: str, refreshes: list[str] | None = None) -> DataFrame:
+    """The labels each purchase row held over successive refreshes (by default monthly)."""
+    return timeline_plans.label_history(spark, _tickets(spark, folder), refreshes)
+
+
 def report_export_by_month(spark: SparkSession, folder: str, min_year: int = 2024) -> DataFrame:
     """The purchase report written split by purchase month, read back."""
     out = posixpath.join(job_folder(spark, "report_export_by_month", folder), "report")
@@ -411,6 +425,13 @@ def stream_purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_relabel_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for earlier purchase rows whose label an arriving ticket changes."""
+    return stream_jobs.stream_relabel_alerts(
+        spark, _ticket_stream(spark, folder), job_folder(spark, "stream_relabel_alerts", folder)
+    )
+
+
 def stream_ticket_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales files parsed as they arrive."""
     lines = stream_jobs.stream_table(spark, folder, "landed_lines")

@@ -51,20 +51,23 @@ def _change_order() -> F.Column:
     return (micros * F.lit("100000000000000000000").cast(dec) + shifted).cast(dec)
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """Per customer the latest change by (updated_at, update_id).
+def utc_day(at: str) -> F.Column:
+    return F.to_date(F.to_utc_timestamp(at, F.current_timezone()))
+
+
+def winning_changes(changes: DataFrame, per: tuple[str, ...] | list[str] = ("customer_id",)) -> DataFrame:
+    """Per customer (or other columns that include it) the latest change by (updated_at, update_id).
 
     A hash aggregation finds each customer's greatest fixed-width order key, and the change is
     joined back on (customer, key); the key is unique per change, so a customer changed very
     often is spread over the join instead of sorted in one task.
     """
     keyed = changes.withColumn("_order", _change_order())
-    latest = keyed.groupBy("customer_id").agg(F.max("_order").alias("_latest"))
+    latest = keyed.groupBy(*per).agg(F.max("_order").alias("_latest"))
     latest = latest.select(F.col("customer_id").alias("_l_customer_id"), "_latest")
     j = keyed.join(latest, (keyed["customer_id"] == latest["_l_customer_id"]) & (keyed["_order"] == latest["_latest"]))
-    return j.select(
-        "customer_id", "updated_at", "update_id", "change_kind", "signup_date", "signup_month", "age"
-    ).distinct()
+    kept = ["customer_id", "updated_at", "update_id", "change_kind", "signup_date", "signup_month", "age"]
+    return j.select(*kept, *[c for c in per if c not in kept]).distinct()
 
 
 def base_customers(profiles: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def change_history(updates: DataFrame) -> DataFrame:
     a day takes the first change of the customer's next day with changes, from a window over the
     small per-day table.
     """
-    changes = valid_changes(updates).withColumn("_day", F.to_date(F.to_utc_timestamp("updated_at", F.current_timezone())))
+    changes = valid_changes(updates).withColumn("_day", utc_day("updated_at"))
     within_day = Window.partitionBy("customer_id", "_day").orderBy("updated_at", "update_id")
     ordered = changes.withColumn("_next_same_day", F.lead("updated_at").over(within_day))
     days = changes.groupBy("customer_id", "_day").agg(F.min("updated_at").alias("_first_of_day"))
