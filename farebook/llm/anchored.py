@@ -16,14 +16,15 @@ PLACE_BITS = 12
 NULL_ID = -(2**63)
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, one row for each id.
+def one_row_per_id(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """`doc_id`, `text` and the columns `carry`, one row for each id.
 
     Rows that repeat an id count as one document, with the least of their texts. A null id is one
     like any other, the smallest of all; it is `NULL_ID` here, so that joins on `doc_id` find it and
     use the partitioning that the rows have after this step. `with_null_id` brings it back."""
     key = F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id")
-    return documents.select(key, "text").groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = documents.select(key, F.struct("text", *carry).alias("row"))
+    return rows.groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*")
 
 
 def with_null_id(documents: DataFrame) -> DataFrame:

@@ -49,42 +49,44 @@ def fewest_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
-def surviving_pairs(groups: np.ndarray, signatures: np.ndarray, threshold: float, miss: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one group that no batch of hash functions rules out.
-
-    `groups` must be sorted. The k-th yield has the pairs at a distance of k rows."""
-    left = np.arange(len(groups))
+def roots(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What each row is connected to; equal for connected rows."""
+    above = parent[rows]
+    while (above != rows).any():
+        rows, above = above, parent[above]
+    return rows
+
+
+def connecting_links(
+    groups: np.ndarray, signatures: np.ndarray, threshold: float, miss: float, similar: Callable[[int, int], bool] | None = None
+) -> list[tuple[int, int]]:
+    """Pairs of rows of one group that no batch of hash functions rules out, that pass `similar`, and that
+    connect what the ones before did not.
+
+    `groups` must be sorted. Rows are compared at a distance of one row, then of two, and so on. Connected
+    pairs are passed over, and so is a group once all its rows are connected."""
+    parent, left, links = np.arange(len(groups)), np.arange(len(groups)), []
     for distance in range(1, len(groups)):
         left = left[left + distance < len(groups)]
         left = left[groups[left + distance] == groups[left]]
+        if not distance & (distance - 1):
+            found = roots(parent, np.arange(len(groups)))
+            first = np.flatnonzero(np.diff(groups, prepend=groups[0] - 1))
+            whole = np.minimum.reduceat(found, first) == np.maximum.reduceat(found, first)
+            left = left[~whole[np.searchsorted(first, left, "right") - 1]]
         if not len(left):
-            return
-        a, matches = left, np.zeros(len(left), np.int64)
+            break
+        a = left[roots(parent, left) != roots(parent, left + distance)]
+        matches = np.zeros(len(a), np.int64)
         for at in range(0, SIZE, BATCH):
             matches += (signatures[a, at : at + BATCH] == signatures[a + distance, at : at + BATCH]).sum(axis=1)
             keep = matches >= fewest_matches(at + BATCH, threshold, miss)
             a, matches = a[keep], matches[keep]
-        if len(a):
-            yield a, a + distance
-
-
-def connecting_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], size: int, similar: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
-    """Those of the pairs that pass `similar` and connect what the ones before did not."""
-    parent = list(range(size))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    links = []
-    for left, right in pairs:
-        for a, b in zip(left.tolist(), right.tolist(), strict=True):
-            x, y = root(a), root(b)
-            if x != y and (similar is None or similar(a, b)):
+        for one in a.tolist():
+            x, y = roots(parent, np.array([one, one + distance]))
+            if x != y and (similar is None or similar(one, one + distance)):
                 parent[x] = y
-                links.append((a, b))
+                links.append((one, one + distance))
     return links
 
 
@@ -135,7 +137,7 @@ def _links_in_groups(members: DataFrame, threshold: float, miss: float, exact: b
                 both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 return both >= threshold * (len(sets[a]) + len(sets[b]) - both)
 
-        links = connecting_links(surviving_pairs(table["group"].to_numpy(), signatures, threshold, miss), len(table), similar)
+        links = connecting_links(table["group"].to_numpy(), signatures, threshold, miss, similar)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": table["doc_id"].take(pa.array(a)), "b": table["doc_id"].take(pa.array(b))})
 
@@ -157,7 +159,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, miss: f
     classes = usable.groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     members = usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    banded = _in_blocks(members.select("doc_id", F.explode("bands").alias("band")), "band", block)
+    # Signatures are short, so that their blocks may hold more rows than those of whole shingle sets.
+    banded = _in_blocks(members.select("doc_id", F.explode("bands").alias("band")), "band", 4 * block)
     candidates = banded.join(members.select("doc_id", "signature"), "doc_id")
     clusters = components(_links_in_groups(candidates, threshold, miss, exact=False))
     clusters = clusters.unionByName(clusters.select(F.col("component_id").alias("doc_id"), "component_id").distinct())

@@ -130,13 +130,14 @@ def repeated_spans(documents: DataFrame, width: int = 100, gram: int = 32, split
     )
 
 
-def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, width: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the bytes that strings of `width` bytes repeat from earlier ones.
 
     Returns one row per `doc_id` (see `anchored.one_row_per_id`): `doc_id`, `n_bytes` of the whole
     text, `kept` (the bytes left), `text` (the same without the rest of characters that were cut),
-    `removed` (maximal removed runs as an array of start and end). Null texts count as empty, and an empty table gives none."""
-    documents = one_row_per_id(documents)
+    `removed` (maximal removed runs as an array of start and end), and the columns `carry` as they are. Null texts
+    count as empty, and an empty table gives none."""
+    documents = one_row_per_id(documents, carry)
     spans = repeated_spans(documents, width)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +152,12 @@ def remove_repeated_spans(documents: DataFrame, width: int = 100) -> DataFrame:
                 removed.append([{"start": s, "end": e} for s, e in edges.tolist()])
             left = pa.array([raw.decode(errors="ignore") for raw in kept], pa.string())
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), left, pa.array(removed, spans_type)], names=["doc_id", "n_bytes", "kept", "text", "removed"])
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), left, pa.array(removed, spans_type)]
+            yield pa.RecordBatch.from_arrays(columns + [batch[c] for c in carry], names=["doc_id", "n_bytes", "kept", "text", "removed", *carry])
 
-    joined = documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, kept binary, text string, removed array<struct<start: long, end: long>>"))
+    joined = documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *carry)
+    carried = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)
+    return with_null_id(joined.mapInArrow(remove, "doc_id long, n_bytes long, kept binary, text string, removed array<struct<start: long, end: long>>" + carried))
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
