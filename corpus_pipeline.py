@@ -15,7 +15,7 @@ from farebook.llm.near_dedup import near_duplicate_groups
 from farebook.llm.packing import pack_documents, piece_digests
 from farebook.llm.quality_classifier import quality_rules, score_quality
 from farebook.llm.suffix_dedup import remove_repeated_spans
-from farebook.sources.tables import materialize, read_table
+from farebook.sources.tables import drop_materialized, materialize, read_table
 
 
 def well_rated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,25 +35,33 @@ def mostly_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return label_lines(rows, model, carry=("document",)).where("kept").select("document.*")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a `row_key` that no two rows share: the `doc_id`, if none is missing or repeated.
+
+    Otherwise the rows are numbered and written once, so that the numbers stay."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    return materialize(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies. Those without an id all stay, and rows that repeat
-    an id share its verdict."""
-    gone = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """One document of each group of near-copies, whether or not its id is missing or repeated."""
+    rows = with_row_keys(spark, docs)
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    gone = groups.where("not kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(gone, "row_key", "left_anti").select(docs.columns)
 
 
 def without_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the byte strings that stand earlier, also where nothing is left of them.
 
-    Of rows that repeat an id, the one with the least text stays. Rows without an id pass as they
-    are."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    known = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("text", *others)).alias("row")).select("doc_id", "row.*")
-    left = remove_repeated_spans(known).select("doc_id", "text")
-    cleaned = known.drop("text").join(left, "doc_id")
-    if "n_chars" in others:
+    Every row stays, also with a missing or repeated id."""
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    rows = with_row_keys(spark, docs).select(F.col("row_key").alias("doc_id"), "text", others)
+    cleaned = remove_repeated_spans(rows, carry=("others",)).select("text", "others.*")
+    if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return cleaned.select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,8 +79,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to `documents`, each result written to shared storage and read again."""
+    """Apply all stages to `documents`, each result written to shared storage and read again.
+
+    The result of a stage is deleted once the next one is written. An empty table gives no pieces."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, folder), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES):
+        result = materialize(spark, stage(spark, docs, folder), name.replace(" ", "-"))
+        if number:
+            drop_materialized(spark, docs)
+        docs = result
     return docs
