@@ -13,7 +13,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebook.operators import accounts, analytics, approx, models, quality, sampling
+from farebook.operators import accounts, analytics, approx, destinations, models, quality, sampling
 from farebook.operators import customers as cust_ops
 from farebook.operators import tickets as ticket_ops
 from farebook.plans import ingest as ingest_plans
@@ -276,6 +276,21 @@ def repurchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repurchase_interval(_tickets(spark, folder))
 
 
+def first_purchase_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who buy again, by month of first purchase and months since."""
+    return analytics.first_purchase_retention(_tickets(spark, folder))
+
+
+def build_destination_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every spelling of a destination with its main one, and read the table back."""
+    return destinations.build_destination_dim(spark, _tickets(spark, folder))
+
+
+def destination_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of destinations that the same customers travel to, with their lift."""
+    return destinations.destination_affinity(_tickets(spark, folder))
+
+
 def first_booking_destination_share(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations of customers' first bookings."""
     return analytics.first_booking_destination_share(_tickets(spark, folder))
@@ -331,6 +346,15 @@ def incremental_purchase_refresh(
     return refresh_plans.incremental_purchase_refresh(spark, _tickets(spark, folder), path, start_cutoff, end_cutoff)
 
 
+def withdraw_ticket_load(
+    spark: SparkSession, folder: str, load_start: str = "2025-12-01 00:00:00", load_end: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Purchases without the tickets that landed from `load_start` until before `load_end`."""
+    load = hashlib.sha1(f"{load_start} {load_end}".encode()).hexdigest()[:12]
+    path = posixpath.join(job_folder(spark, "withdraw_ticket_load", folder), load, "purchases")
+    return refresh_plans.withdraw_ticket_load(spark, _tickets(spark, folder), path, load_start, load_end)
+
+
 def relabel_diff(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Purchase rows added, removed, relabelled or recounted by tickets landed after `cutoff`."""
     return refresh_plans.relabel_diff(_tickets(spark, folder), cutoff)

@@ -272,6 +272,32 @@ def age_profile_stats(customers_banded: DataFrame) -> DataFrame:
     )
 
 
+def _dated_valid_bookings(tickets: DataFrame) -> DataFrame:
+    """`customer_id` and `booking_date` (its first known one) of each valid booking with a reference."""
+    return (
+        _booking_facts(tickets)
+        .where(F.col("booking_ref").isNotNull() & F.col("first_date").isNotNull())
+        .where(F.col("approved_rows") > F.col("canceled_rows"))
+        .select("customer_id", F.col("first_date").alias("booking_date"))
+    )
+
+
+def first_purchase_retention(tickets: DataFrame) -> DataFrame:
+    """Per month of first purchase and number of months since: the customers who bought then, and their share.
+
+    A purchase is a valid booking with a known date. A customer counts once in each month, so all that is
+    joined or counted has at most a row for each customer and month."""
+    month = F.trunc("booking_date", "month")
+    months = _dated_valid_bookings(tickets).select("customer_id", month.alias("month")).distinct()
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    after = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    buyers = months.join(cohorts, "customer_id").groupBy("cohort_month", after.alias("months_after")).agg(F.count(F.lit(1)).alias("buyers"))
+    cohort = F.first("buyers").over(Window.partitionBy("cohort_month").orderBy("months_after"))
+    return buyers.withColumn("cohort_customers", cohort).select(
+        "cohort_month", "months_after", "cohort_customers", "buyers", (F.col("buyers") / F.col("cohort_customers")).alias("retention")
+    )
+
+
 def repurchase_interval(tickets: DataFrame) -> DataFrame:
     """Gaps in days between a customer's consecutive dated valid bookings: min, max and median.
 
@@ -279,13 +305,7 @@ def repurchase_interval(tickets: DataFrame) -> DataFrame:
     and only the distinct dates need ordering, so the per-customer window holds at most one row
     per calendar day, however many bookings a hot account makes.
     """
-    bookings = (
-        _booking_facts(tickets)
-        .where(F.col("booking_ref").isNotNull() & F.col("first_date").isNotNull())
-        .where(F.col("approved_rows") > F.col("canceled_rows"))
-        .select("customer_id", F.col("first_date").alias("booking_date"))
-    )
-    days = bookings.groupBy("customer_id", "booking_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = _dated_valid_bookings(tickets).groupBy("customer_id", "booking_date").agg(F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy("customer_id").orderBy("booking_date")
     whole = Window.partitionBy("customer_id")
     d = days.select(

@@ -121,6 +121,12 @@ CUSTOMER_DIM_COLUMNS = (
     ("age_band", "STRING"),
 )
 
+DESTINATION_DIM_COLUMNS = (
+    ("destination", "STRING"),
+    ("main_destination", "STRING"),
+    ("ticket_rows", "BIGINT"),
+)
+
 REPORT_COLUMNS = (
     "customer_id",
     "booking_ref",
