@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.sources.tables import state_root
@@ -16,6 +18,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of data that nothing refers to any more.
+
+    It does so when the driver collects its garbage, which a loop of small jobs may not cause for long."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least id reachable from each linked id.
 
@@ -38,3 +48,5 @@ def components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
         moved = edges.join(least, "high").select(F.explode(F.array(F.struct(F.col("high"), F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e")).select("e.*")
         edges = checkpointed(moved.where("high != low").distinct())
+        del both, least, moved
+        release(edges.sparkSession)
