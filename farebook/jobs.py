@@ -381,10 +381,10 @@ def refresh_from_csv_files(
     landing_folder: str,
     database: str = "farebook_refresh",
     min_year: int = 2024,
-    pattern: str = "*.csv",
+    pattern: str = "*",
 ) -> DataFrame:
-    """The CSV files under a landing folder (sales under `compras/`, customers under `clientes/`) to
-    the purchases and customer tables and the report."""
+    """The CSV files under a landing folder (sales under `compras/`, customers under `clientes/`), whatever
+    their names, to the purchases and customer tables and the report."""
     lines = landed_lines_from_files(spark, landing_folder, pattern)
     return refresh_plans.end_to_end_refresh(spark, lines, database, min_year)
 

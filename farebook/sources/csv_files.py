@@ -17,7 +17,7 @@ from farebook.sources.tables import materialize
 BLOCK = ("file_path", "_block")
 
 
-def landed_lines_from_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def landed_lines_from_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """All files under `path` (recursively) whose names match `pattern`, one row per line.
 
     A final newline ends the last line rather than starting an empty one; an empty file has no lines.
