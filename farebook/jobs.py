@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebook.operators import accounts, analytics, approx, destinations, models, quality, sampling
 from farebook.operators import customers as cust_ops
 from farebook.operators import tickets as ticket_ops
+from farebook.plans import erasure as erasure_plans
 from farebook.plans import ingest as ingest_plans
 from farebook.plans import purchases as purchase_plans
 from farebook.plans.report import purchase_report as report_plan
@@ -24,8 +25,9 @@ from farebook.sources import landed
 from farebook.plans import customers as customer_plans
 from farebook.plans import refresh as refresh_plans
 from farebook.plans import timeline as timeline_plans
+from farebook.schema import CUSTOMER_DIM_COLUMNS, DEFAULT_DATABASE
 from farebook.sources.csv_files import landed_lines_from_files
-from farebook.sources.tables import read_table, state_root
+from farebook.sources.tables import publish_table, read_table, state_root
 from farebook.streaming import jobs as stream_jobs
 
 
@@ -355,6 +357,15 @@ def withdraw_ticket_load(
     return refresh_plans.withdraw_ticket_load(spark, _tickets(spark, folder), path, load_start, load_end)
 
 
+def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases after the customers deleted from the register are erased from both published tables.
+
+    Each input folder has tables of its own, which keep what earlier runs erased."""
+    database = f"farebook_erasure_{posixpath.basename(job_folder(spark, 'erase_deleted_customers', folder))}"
+    tables = (_tickets(spark, folder), _profiles(spark, folder), _updates(spark, folder))
+    return erasure_plans.erase_deleted_customers(spark, *tables, database)
+
+
 def relabel_diff(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Purchase rows added, removed, relabelled or recounted by tickets landed after `cutoff`."""
     return refresh_plans.relabel_diff(_tickets(spark, folder), cutoff)
@@ -435,11 +446,12 @@ def stream_customer_activity_sessions(spark: SparkSession, folder: str) -> DataF
 
 
 def stream_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension kept current from the change-feed stream."""
+    """The customer dimension kept current from the change-feed stream, published."""
     updates = stream_jobs.stream_table(spark, folder, "profile_updates")
-    return stream_jobs.stream_profile_upsert(
+    current = stream_jobs.stream_profile_upsert(
         spark, _profiles(spark, folder), updates, job_folder(spark, "stream_profile_upsert", folder)
     )
+    return publish_table(spark, current, DEFAULT_DATABASE, "customer_dim", CUSTOMER_DIM_COLUMNS)
 
 
 def stream_purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
