@@ -9,8 +9,9 @@
    their full shingle sets.
 
 A pair whose documents are connected already needs no test, and a task reports only links that
-connect something new. A group of thousands of near-copies so gives thousands of rows, not millions
-of pairs.
+connect something new. Large groups are cut into blocks that share a few pivots, through which most
+near-copies are connected at once; only what stays apart is compared with the whole group. So the rows
+sent for a group of near-copies grow in proportion to it.
 """
 
 from __future__ import annotations
@@ -25,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebook.llm.anchored import NULL_ID, one_row_per_id, with_null_id
-from farebook.llm.components import components
+from farebook.llm.components import checkpointed, components
 from farebook.llm.sequences import mixed, texts
 from farebook.llm.shingles import set_name, shingle_set, signature
 from farebook.sources.tables import read_table
 
 BANDS, ROWS, BATCH = 32, 4, 32
 SIZE = BANDS * ROWS
+#: Rows of a large group that all its blocks share, on average.
+PIVOTS = 32
 
 
 @lru_cache
@@ -58,14 +61,25 @@ def roots(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def connecting_links(
-    groups: np.ndarray, signatures: np.ndarray, threshold: float, miss: float, similar: Callable[[int, int], bool] | None = None
+    groups: np.ndarray,
+    signatures: np.ndarray,
+    threshold: float,
+    miss: float,
+    similar: Callable[[int, int], bool] | None = None,
+    known: np.ndarray | None = None,
 ) -> list[tuple[int, int]]:
     """Pairs of rows of one group that no batch of hash functions rules out, that pass `similar`, and that
     connect what the ones before did not.
 
-    `groups` must be sorted. Rows are compared at a distance of one row, then of two, and so on. Connected
-    pairs are passed over, and so is a group once all its rows are connected."""
+    `groups` must be sorted; rows of a group with equal `known` are connected beforehand. Rows are compared
+    at a distance of one row, then of two, and so on. Connected pairs are passed over, and so is a group
+    once all its rows are connected."""
     parent, left, links = np.arange(len(groups)), np.arange(len(groups)), []
+    if known is not None:
+        order = np.lexsort((known, groups))
+        new = (np.diff(groups[order], prepend=0) != 0) | (np.diff(known[order], prepend=0) != 0)
+        new[:1] = True
+        parent[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     for distance in range(1, len(groups)):
         left = left[left + distance < len(groups)]
         left = left[groups[left + distance] == groups[left]]
@@ -109,21 +123,38 @@ def _sketches(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sketch, "doc_id long, n_shingles long, set_name long, signature binary, bands array<long>")
 
 
-def _in_blocks(members: DataFrame, key: str, block: int) -> DataFrame:
-    """Deal groups over tasks so that each pair of a group's rows meets in one.
-
-    Groups of up to `block` rows stay whole. Larger ones are cut into blocks by `doc_id`, and each
-    pair of blocks goes to a task of its own."""
-    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / block)
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64(F.col(key), F.least(own, other), F.greatest(own, other)))
-    return members.join(sizes, key).withColumn("group", F.explode(pairs)).drop("size", key)
+def _connected(members: DataFrame, key: str, block: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the documents (`doc_id`) that `links` connects within the groups of equal `key`.
+
+    `links` takes `doc_id` and `group`, and compares all rows of a group. Groups of up to `block` rows
+    stay whole. Larger ones are first cut into blocks that share some pivots. Then the rows outside the
+    group's largest component are compared with all its blocks; pairs inside it are connected already."""
+    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("size")).where("size > 1").persist()
+    sized = members.join(sizes, key).withColumn("blocks", F.ceil(F.col("size") / block))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.ceil(F.col("size") / PIVOTS)) == 0)
+    shared = F.transform(F.when(pivot, every).otherwise(F.array(own)), lambda at: F.xxhash64(F.col(key), at))
+    linked = components(links(sized.select("doc_id", F.explode(shared).alias("group"))))
+
+    if not sizes.where(F.col("size") > block).isEmpty():
+        placed = sized.where("blocks > 1").join(linked, "doc_id", "left").withColumn("known", F.coalesce("component_id", "doc_id"))
+        parts = placed.groupBy(key, "known").agg(F.count(F.lit(1)).alias("n")).groupBy(key)
+        largest = parts.agg(F.max_by("known", F.struct("n", "known")).alias("largest"), (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+        cuts = F.ceil(F.col("apart") / block)
+        cut = F.pmod(F.xxhash64("doc_id", F.lit("cut")), cuts)
+        met = F.transform(F.sequence(F.lit(0).cast("long"), cuts - 1), lambda at: F.xxhash64(F.col(key), at, own))
+        meets = F.when(F.col("known") != F.col("largest"), F.transform(every, lambda at: F.xxhash64(F.col(key), cut, at)))
+        again = placed.join(largest, key).select("doc_id", "known", F.explode(F.array_union(met, F.coalesce(meets, F.array().cast("array<long>")))).alias("group"))
+        linked = components(linked.union(links(again)))
+    sizes.unpersist()
+    return linked
 
 
 def _links_in_groups(members: DataFrame, threshold: float, miss: float, exact: bool) -> DataFrame:
-    """Connecting links among the rows of each `group` (columns group, doc_id, signature, and
-    shingles where `exact`). Many groups share a task call; none is spread over two."""
+    """Connecting links among the rows of each `group` (columns group, doc_id, signature, shingles where
+    `exact`, and `known` where some are connected already). Many groups share a task call; none is spread
+    over two."""
     calls = 16 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def link(table: pa.Table) -> pa.Table:
@@ -137,7 +168,8 @@ def _links_in_groups(members: DataFrame, threshold: float, miss: float, exact: b
                 both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
                 return both >= threshold * (len(sets[a]) + len(sets[b]) - both)
 
-        links = connecting_links(table["group"].to_numpy(), signatures, threshold, miss, similar)
+        known = table["known"].to_numpy() if "known" in table.column_names else None
+        links = connecting_links(table["group"].to_numpy(), signatures, threshold, miss, similar, known)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": table["doc_id"].take(pa.array(a)), "b": table["doc_id"].take(pa.array(b))})
 
@@ -155,27 +187,32 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, miss: f
     about 5 in a million, and verification adds at most `miss` for each batch."""
     documents = one_row_per_id(documents)
     sketches = _sketches(documents).persist()
-    usable = sketches.where(f"n_shingles > 0 and doc_id != {NULL_ID}")
+    names = checkpointed(sketches.select("doc_id", "n_shingles", "set_name"))
+    usable = names.where(f"n_shingles > 0 and doc_id != {NULL_ID}")
     classes = usable.groupBy("set_name", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    members = usable.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    members = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
-    # Signatures are short, so that their blocks may hold more rows than those of whole shingle sets.
-    banded = _in_blocks(members.select("doc_id", F.explode("bands").alias("band")), "band", 4 * block)
-    candidates = banded.join(members.select("doc_id", "signature"), "doc_id")
-    clusters = components(_links_in_groups(candidates, threshold, miss, exact=False))
-    clusters = clusters.unionByName(clusters.select(F.col("component_id").alias("doc_id"), "component_id").distinct())
+    def similar_signatures(rows: DataFrame) -> DataFrame:
+        return _links_in_groups(rows.join(members.select("doc_id", "signature"), "doc_id"), threshold, miss, exact=False)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([shingle_set(text).tobytes() for text in texts(batch["text"])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["group"], batch["signature"], sets], names=["doc_id", "group", "signature", "shingles"])
+            yield batch.drop_columns("text").append_column("shingles", sets)
 
-    in_clusters = _in_blocks(clusters, "component_id", block).join(members.select("doc_id", "signature"), "doc_id")
-    compared = documents.join(in_clusters, "doc_id").select("doc_id", "text", "group", "signature").mapInArrow(with_sets, "doc_id long, group long, signature binary, shingles binary")
-    linked = components(_links_in_groups(compared, threshold, miss, exact=True)).withColumnRenamed("doc_id", "class_id")
+    def similar_sets(rows: DataFrame) -> DataFrame:
+        with_text = documents.select("doc_id", "text").join(rows.join(members.select("doc_id", "signature"), "doc_id"), "doc_id")
+        kinds = ", ".join(f"{c} {t}" for c, t in with_text.dtypes if c != "text")
+        return _links_in_groups(with_text.mapInArrow(with_sets, f"{kinds}, shingles binary"), threshold, miss, exact=True)
+
+    # Signatures are short, so that their blocks may hold more rows than those of whole shingle sets.
+    clusters = _connected(members.select("doc_id", F.explode("bands").alias("band")), "band", 4 * block, similar_signatures)
+    clusters = clusters.unionByName(clusters.select(F.col("component_id").alias("doc_id"), "component_id").distinct())
+    linked = _connected(clusters.withColumnRenamed("component_id", "cluster"), "cluster", block, similar_sets).withColumnRenamed("doc_id", "class_id")
+    sketches.unpersist()
 
     grouped = (
-        sketches.join(classes, ["set_name", "n_shingles"], "left")
+        names.join(classes, ["set_name", "n_shingles"], "left")
         .join(linked, "class_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id") != NULL_ID, F.coalesce("component_id", "class_id", "doc_id")).alias("component_id"))
     )

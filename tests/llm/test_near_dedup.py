@@ -1,7 +1,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from farebook.llm.components import components
+from farebook.llm import near_dedup
 from farebook.llm.near_dedup import fewest_matches, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -48,6 +51,21 @@ def test_equals_a_comparison_of_all_pairs(spark):
         assert got == expected(rows)
 
 
+def test_rows_sent_for_near_copies_grow_in_proportion(spark):
+    """A group of near-copies apart from a few strangers: each row is sent about once or twice, however many blocks there are."""
+    sent = []
+
+    def links(rows):
+        sent.append(rows.count())
+        friends = rows.where("doc_id >= 10")
+        return friends.groupBy("group").agg(F.min("doc_id").alias("b")).join(friends, "group").select("doc_id", "b")
+
+    members = spark.range(4_000).selectExpr("id as doc_id", "0L as key")
+    found = near_dedup._connected(members, "key", 50, links)
+    assert found.where("component_id != 10").isEmpty() and found.count() == 3_989
+    assert sent[0] < 2 * 4_000 + 80 * near_dedup.PIVOTS and sent[1] < 1.3 * 4_000
+
+
 def test_repeated_and_null_ids_and_no_rows(spark):
     text = "a line of text that has more than five words"
     rows = [(None, text, "x"), (3, text, "x"), (3, text, "x"), (4, text, None)]
