@@ -67,13 +67,13 @@ def connecting_links(
     miss: float,
     similar: Callable[[int, int], bool] | None = None,
     known: np.ndarray | None = None,
-) -> list[tuple[int, int]]:
-    """Pairs of rows of one group that no batch of hash functions rules out, that pass `similar`, and that
-    connect what the ones before did not.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Connect rows of one group that no batch of hash functions rules out and that pass `similar`.
 
-    `groups` must be sorted; rows of a group with equal `known` are connected beforehand. Rows are compared
-    at a distance of one row, then of two, and so on. Connected pairs are passed over, and so is a group
-    once all its rows are connected."""
+    Returns the rows with new links and, for each, the first row that it is connected to: links that meet
+    in one row need few rounds to find components. `groups` must be sorted; rows of a group with equal
+    `known` are connected beforehand. Rows are compared at a distance of one row, then of two, and so on.
+    Connected pairs are passed over, and so is a group once all its rows are connected."""
     parent, left, links = np.arange(len(groups)), np.arange(len(groups)), []
     if known is not None:
         order = np.lexsort((known, groups))
@@ -97,11 +97,12 @@ def connecting_links(
             keep = matches >= fewest_matches(at + BATCH, threshold, miss)
             a, matches = a[keep], matches[keep]
         for one in a.tolist():
-            x, y = roots(parent, np.array([one, one + distance]))
-            if x != y and (similar is None or similar(one, one + distance)):
-                parent[x] = y
-                links.append((one, one + distance))
-    return links
+            low, high = sorted(roots(parent, np.array([one, one + distance])).tolist())
+            if low != high and (similar is None or similar(one, one + distance)):
+                parent[high] = low
+                links += [one, one + distance]
+    rows = np.unique(np.array(links, np.int64))
+    return rows, roots(parent, rows)
 
 
 def _sketches(documents: DataFrame) -> DataFrame:
@@ -169,8 +170,7 @@ def _links_in_groups(members: DataFrame, threshold: float, miss: float, exact: b
                 return both >= threshold * (len(sets[a]) + len(sets[b]) - both)
 
         known = table["known"].to_numpy() if "known" in table.column_names else None
-        links = connecting_links(table["group"].to_numpy(), signatures, threshold, miss, similar, known)
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        a, b = connecting_links(table["group"].to_numpy(), signatures, threshold, miss, similar, known)
         return pa.table({"a": table["doc_id"].take(pa.array(a)), "b": table["doc_id"].take(pa.array(b))})
 
     return members.withColumn("call", F.pmod(F.xxhash64("group"), F.lit(calls))).groupBy("call").applyInArrow(link, "a long, b long")
