@@ -326,6 +326,11 @@ def ingest_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_plans.ingest_customer_files(spark, _lines(spark, folder))
 
 
+def rejected_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lines that ingest rejects, with the reason."""
+    return ingest_plans.rejected_landed_lines(spark, _lines(spark, folder))
+
+
 # --- register changes and refreshes --------------------------------------------------------
 
 

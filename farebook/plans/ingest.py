@@ -16,6 +16,7 @@ from farebook.sources.landed import (
     good_rows,
     parse_customer_lines,
     parse_sales_lines,
+    rejected_lines,
 )
 from farebook.sources.tables import drop_materialized, exists, materialize, publish_table
 
@@ -62,6 +63,15 @@ def ingest_customer_files(
     return out
 
 
+def rejected_landed_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Every landed line that the ingest of sales or customer files rejects, for the sender to correct.
+
+    Returns `file_path`, `line_number`, `line` and `reason`: unclosed quote, field count, bad id, bad date
+    or bad age, the first that applies. A file that landed twice has its lines listed under both paths."""
+    parsed = [materialize(spark, parse(lines), "parsed-lines") for parse in (parse_sales_lines, parse_customer_lines)]
+    return rejected_lines(*parsed)
+
+
 def write_parsed_files(spark: SparkSession, lines: DataFrame, folder: str) -> None:
     """Parse whole landed sales files and replace their partitions in the rows and quarantine
     tables (partitioned by a 64-bit hash of the path), so a file written twice is held once.

@@ -176,6 +176,14 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "line", "reason")
 
 
+def rejected_lines(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The lines that both parsers reject, as they landed, with the reason in the sender's terms."""
+    bad = bad_lines(sales).unionByName(bad_lines(customers))
+    field = F.regexp_extract("reason", "^bad_.*?(id|date|age)$", 1)
+    told = F.when(field != "", F.concat(F.lit("bad "), field)).otherwise(F.replace("reason", F.lit("_"), F.lit(" ")))
+    return bad.withColumn("reason", told)
+
+
 def ingest_manifest(lines: DataFrame) -> DataFrame:
     """One row per landed file: its kind, line count and non-blank data lines after the header."""
     kind = (

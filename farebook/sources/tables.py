@@ -22,10 +22,14 @@ def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in `spark.checkpoint.dir`; without that setting the warehouse folder,
-    which every executor can also reach, holds a `_state` folder instead.
+    which every executor can also reach, holds a `_state` folder instead. A warehouse on a local disk
+    is refused on a cluster, as each machine would see a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        on_disk = warehouse_root(spark).startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local")
+        if on_disk:
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = posixpath.join(warehouse_root(spark), "_state")
     return root.rstrip("/")
 

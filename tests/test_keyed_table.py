@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
-from farebook.sources.keyed_table import compact, read_keyed, replace_keys
+from farebook.sources.keyed_table import committed, compact, read_keyed, replace_keys
+from farebook.sources.tables import state_root
 
 
 @pytest.fixture
@@ -54,3 +56,22 @@ def test_an_unfinished_version_is_ignored_and_written_anew(table):
     put(1, [(1, "d")], [1])
     assert get() == [(1, "c"), (2, "b")]
     assert before.items() <= _files(path).items()
+
+
+def test_versions_are_gathered_every_so_often(spark, table):
+    path, put, get = table
+    for version in range(5):
+        rows = spark.createDataFrame([(version % 2, str(version))], "k long, v string")
+        replace_keys(spark, path, rows, rows, "k", version, merged=2)
+    assert committed(spark, path, "full-") == [1, 3]
+    assert get() == [(0, "4"), (1, "3")] and get(2) == [(0, "2"), (1, "1")]
+
+
+def test_a_cluster_needs_a_shared_state_folder():
+    def session(master, **settings):
+        return SimpleNamespace(conf=settings | {"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=SimpleNamespace(master=master))
+
+    assert state_root(session("local[4]")) == "file:/warehouse/_state"
+    assert state_root(session("yarn", **{"spark.checkpoint.dir": "hdfs://shared/state"})) == "hdfs://shared/state"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        state_root(session("yarn"))
