@@ -288,6 +288,11 @@ def build_destination_dim(spark: SparkSession, folder: str) -> DataFrame:
     return destinations.build_destination_dim(spark, _tickets(spark, folder))
 
 
+def clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tickets without copies and stray spellings, and read the table back."""
+    return destinations.clean_tickets(spark, _tickets(spark, folder))
+
+
 def destination_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of destinations that the same customers travel to, with their lift."""
     return destinations.destination_affinity(_tickets(spark, folder))

@@ -1,17 +1,18 @@
-"""One name for all spellings of a destination, and destinations that the same customers travel to."""
+"""One name for all spellings of a destination, tickets cleaned by it, and destinations that the same
+customers travel to."""
 
 from __future__ import annotations
 
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebook.functions.columns import is_approved
 from farebook.operators.tickets import fill_destination
-from farebook.schema import DEFAULT_DATABASE, DESTINATION_DIM_COLUMNS, FILL_VALUE
+from farebook.schema import CLEAN_TICKETS_COLUMNS, DEFAULT_DATABASE, DESTINATION_DIM_COLUMNS, FILL_VALUE
 from farebook.sources.tables import publish_table
 
 # Characters with the Unicode property White_Space; Python's own strip() also takes some control characters.
@@ -46,6 +47,30 @@ def build_destination_dim(spark: SparkSession, tickets: DataFrame, database: str
     return publish_table(spark, destination_dim(tickets), database, table, DESTINATION_DIM_COLUMNS)
 
 
+def cleaned_tickets(tickets: DataFrame) -> DataFrame:
+    """Each ticket movement once, with repaired text.
+
+    Booking, channel and status lose outer white space and are upper-cased; what is then empty is missing.
+    Months written `YYYY-MM` become `MM/YYYY`, and destinations get their main spelling. Copies are found by
+    all columns, so movements without a sale id stay apart unless they are equal."""
+
+    def tidy(column: str) -> Column:
+        return F.nullif(F.upper(F.btrim(column, F.lit(WHITE_SPACE))), F.lit("")).alias(column)
+
+    month = F.col("purchase_month")
+    turned = F.when(month.rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"), F.concat(F.substring(month, 6, 2), F.lit("/"), F.substring(month, 1, 4)))
+    names = destination_dim(tickets).select("destination", "main_destination")
+    repaired = {c: tidy(c) for c in ("booking_ref", "purchase_type", "sale_status")}
+    repaired |= {"purchase_month": F.coalesce(turned, month).alias("purchase_month"), "destination": F.col("main_destination").alias("destination")}
+    named = fill_destination(tickets).join(names, "destination")
+    return named.select(*[repaired.get(c, F.col(c)) for c, _ in CLEAN_TICKETS_COLUMNS]).distinct()
+
+
+def clean_tickets(spark: SparkSession, tickets: DataFrame, database: str = DEFAULT_DATABASE, table: str = "clean_tickets") -> DataFrame:
+    """Publish the cleaned tickets; returns the table read back."""
+    return publish_table(spark, cleaned_tickets(tickets), database, table, CLEAN_TICKETS_COLUMNS)
+
+
 def destination_affinity(tickets: DataFrame) -> DataFrame:
     """Pairs of destinations that at least one customer has both of, with their lift.
 

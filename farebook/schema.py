@@ -121,6 +121,17 @@ CUSTOMER_DIM_COLUMNS = (
     ("age_band", "STRING"),
 )
 
+CLEAN_TICKETS_COLUMNS = (
+    ("sale_id", "BIGINT"),
+    ("customer_id", "BIGINT"),
+    ("booking_ref", "STRING"),
+    ("purchase_date", "DATE"),
+    ("purchase_month", "STRING"),
+    ("destination", "STRING"),
+    ("purchase_type", "STRING"),
+    ("sale_status", "STRING"),
+    ("landed_at", "TIMESTAMP"),
+)
 DESTINATION_DIM_COLUMNS = (
     ("destination", "STRING"),
     ("main_destination", "STRING"),

@@ -1,5 +1,8 @@
+from datetime import date, datetime
+
 from farebook.operators import destinations
-from farebook.operators.destinations import destination_affinity, destination_dim
+from farebook.operators.destinations import cleaned_tickets, destination_affinity, destination_dim
+from farebook.schema import CLEAN_TICKETS_COLUMNS, FILL_VALUE
 
 
 def test_spellings_meet_but_accents_and_control_characters_count(spark):
@@ -29,3 +32,27 @@ def test_accounts_with_many_destinations_are_paired_in_parts(spark, monkeypatch)
     assert len(got) == 40 * 39 // 2
     pair = next(r for r in got if (r.destination_a, r.destination_b) == ("City 00", "City 01"))
     assert tuple(pair)[2:] == (2, 3, 2, 2 * 3 / (2 * 3))
+
+
+def test_cleaning_twice_changes_nothing(spark):
+    """Made-up tickets with copies, stray white space and case."""
+    moment, day = datetime(2024, 3, 2, 10), date(2024, 3, 1)
+    rows = [
+        (1, 7, " ab1c\u2003", day, "2024-03", "S\u00e3o Paulo", "web", "sale_approved ", moment),
+        (1, 7, " ab1c\u2003", day, "2024-03", "S\u00e3o Paulo", "web", "sale_approved ", moment),
+        (2, None, " \t", None, "2024-13", "SA\u0303O PAULO ", None, "", moment),
+        (3, 8, "a b", day, "2024-03\n", "S\u00e3o Paulo", "APP", "X", moment),
+        (None, 8, "a", day, None, None, "APP", "X", moment),
+        (None, 9, "a", day, None, None, "APP", "X", moment),
+    ]
+    tickets = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in CLEAN_TICKETS_COLUMNS))
+    once = cleaned_tickets(tickets)
+    got = sorted((tuple(r) for r in once.collect()), key=repr)
+    assert got == sorted((tuple(r) for r in cleaned_tickets(once).collect()), key=repr)
+    assert {r[:8] for r in got} == {
+        (1, 7, "AB1C", day, "03/2024", "S\u00e3o Paulo", "WEB", "SALE_APPROVED"),
+        (2, None, None, None, "2024-13", "S\u00e3o Paulo", None, None),
+        (3, 8, "A B", day, "2024-03\n", "S\u00e3o Paulo", "APP", "X"),
+        (None, 8, "A", day, None, FILL_VALUE, "APP", "X"),
+        (None, 9, "A", day, None, FILL_VALUE, "APP", "X"),
+    }
