@@ -90,17 +90,22 @@ def late_ticket_audit(tickets: DataFrame, max_lag_days: int = 30) -> DataFrame:
 
 def orphan_tickets(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Buying customers with no record in the register: rows and first and last purchase dates."""
-    per_customer = (
-        tickets.where(F.col("customer_id").isNotNull())
+    bought = tickets.select("customer_id", "purchase_date", F.lit(1).alias("_ticket"))
+    known = customers.select("customer_id", F.lit(None).cast("date").alias("purchase_date"), F.lit(0).alias("_ticket"))
+    # One aggregation over both tables, so that a task holds each customer once and joins nothing.
+    return (
+        bought.unionByName(known)
+        .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("ticket_rows"),
+            F.count_if(F.col("_ticket") == 1).alias("ticket_rows"),
             F.min("purchase_date").alias("first_purchase_date"),
             F.max("purchase_date").alias("last_purchase_date"),
+            F.min("_ticket").alias("_unknown"),
         )
+        .where("_unknown = 1")
+        .drop("_unknown")
     )
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    return per_customer.join(known, "customer_id", "left_anti")
 
 
 def customers_without_tickets(tickets: DataFrame, customers: DataFrame) -> DataFrame:

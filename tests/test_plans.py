@@ -4,6 +4,7 @@ from farebook.plans.purchases import build_purchases, purchase_groups, purchases
 from farebook.plans.refresh import relabel_diff
 from farebook.plans.report import purchase_report
 from farebook.operators.customers import customer_dim
+from farebook.operators.quality import orphan_tickets
 from farebook.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -40,3 +41,9 @@ def test_relabel_diff_scans_the_tickets_once(spark):
     # Everything after the one grouping reads the written purchase rows, so the tickets are gone from the plan.
     plan = _plan(relabel_diff(read_table(spark, data_dir("sf0.001"), "tickets"), "2025-07-01 00:00:00"))
     assert "tickets.parquet" not in plan and "FullOuter" not in plan
+
+
+def test_orphan_tickets_join_nothing(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(orphan_tickets(read_table(spark, folder, "tickets"), read_table(spark, folder, "customer_profiles")))
+    assert "Join" not in plan
