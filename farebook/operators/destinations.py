@@ -59,10 +59,12 @@ def cleaned_tickets(tickets: DataFrame) -> DataFrame:
 
     month = F.col("purchase_month")
     turned = F.when(month.rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"), F.concat(F.substring(month, 6, 2), F.lit("/"), F.substring(month, 1, 4)))
-    names = destination_dim(tickets).select("destination", "main_destination")
+    # Few spellings differ from the main one. Sent to every task, they spare a join in which all tickets to a
+    # popular destination meet in one task.
+    renamed = destination_dim(tickets).where("destination != main_destination").select("destination", "main_destination")
     repaired = {c: tidy(c) for c in ("booking_ref", "purchase_type", "sale_status")}
-    repaired |= {"purchase_month": F.coalesce(turned, month).alias("purchase_month"), "destination": F.col("main_destination").alias("destination")}
-    named = fill_destination(tickets).join(names, "destination")
+    repaired |= {"purchase_month": F.coalesce(turned, month).alias("purchase_month"), "destination": F.coalesce("main_destination", "destination").alias("destination")}
+    named = fill_destination(tickets).join(F.broadcast(renamed), "destination", "left")
     return named.select(*[repaired.get(c, F.col(c)) for c, _ in CLEAN_TICKETS_COLUMNS]).distinct()
 
 

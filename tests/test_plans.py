@@ -4,6 +4,7 @@ from farebook.plans.purchases import build_purchases, purchase_groups, purchases
 from farebook.plans.refresh import relabel_diff
 from farebook.plans.report import purchase_report
 from farebook.operators.customers import customer_dim
+from farebook.operators.destinations import cleaned_tickets
 from farebook.operators.quality import orphan_tickets
 from farebook.sources.tables import read_table
 from tests.conftest import data_dir
@@ -47,3 +48,12 @@ def test_orphan_tickets_join_nothing(spark):
     folder = data_dir("sf0.001")
     plan = _plan(orphan_tickets(read_table(spark, folder, "tickets"), read_table(spark, folder, "customer_profiles")))
     assert "Join" not in plan
+
+
+def test_clean_tickets_are_not_dealt_by_destination(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(cleaned_tickets(read_table(spark, data_dir("sf0.001"), "tickets")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
