@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farebook.operators.customers import customer_dim
 from farebook.operators.tickets import booking_net_status, customer_purchase_counts, fill_destination
-from farebook.schema import STATUS_APPROVED, STATUS_CANCELED
+from farebook.schema import BOOKING_KEYS, STATUS_APPROVED, STATUS_CANCELED
 from farebook.sources.tables import materialize
 
 HASHED_FEATURES = 1 << 12
@@ -95,16 +95,18 @@ def customer_segments(tickets: DataFrame, profiles: DataFrame, k: int = 4, seed:
 def _bookings(tickets: DataFrame) -> DataFrame:
     """One row per booking with a customer, a reference and an approved ticket: first date, seats,
     legs, channel, destination, validity, and the day on which a cancelled booking was known to be so.
+    They are written once, as training, scoring and the customers' history all read them.
 
     Everything but the last two comes from approved tickets alone, which stay as they are when the
     booking is cancelled later, so these columns tell nothing about its outcome."""
     t = fill_destination(tickets).where(F.col("customer_id").isNotNull() & F.col("booking_ref").isNotNull())
+    t = t.repartition(*BOOKING_KEYS)  # the distinct legs are then counted without shuffling again
     approved = F.col("sale_status") == F.lit(STATUS_APPROVED)
     canceled = F.col("sale_status") == F.lit(STATUS_CANCELED)
     cancellations = F.count_if(canceled)
     known = F.max(F.when(canceled, F.greatest("purchase_date", F.to_date("landed_at"))))
-    return (
-        t.groupBy("customer_id", "booking_ref")
+    found = (
+        t.groupBy(*BOOKING_KEYS)
         .agg(
             F.min(F.when(approved, F.col("purchase_date"))).alias("booking_date"),
             F.count_if(approved).alias("seats"),
@@ -120,6 +122,7 @@ def _bookings(tickets: DataFrame) -> DataFrame:
         .withColumn("cancelled_on", F.when(F.col("is_valid") == 0, F.col("_last_cancellation")))
         .drop("_last_cancellation")
     )
+    return materialize(tickets.sparkSession, found, "bookings")
 
 
 def _classifier(numeric: list[str], categorical: list[str]) -> Pipeline:
@@ -182,7 +185,7 @@ def repurchase_training_set(firsts: DataFrame, latest, horizon_days: int) -> Dat
 def repurchase_propensity(tickets: DataFrame, profiles: DataFrame, horizon_days: int = 365) -> DataFrame:
     """Probability that each current first-time buyer (exactly one valid booking) makes a second
     valid purchase within `horizon_days`, from a model trained on older first purchases."""
-    firsts = first_purchases(tickets, profiles)
+    firsts = materialize(tickets.sparkSession, first_purchases(tickets, profiles), "first-purchases")
     latest = _latest_date(tickets)
     train = repurchase_training_set(firsts, latest, horizon_days)
     model = _classifier(REPURCHASE_NUMERIC, REPURCHASE_CATEGORICAL).fit(train)
@@ -225,7 +228,7 @@ def cancellation_sets(tickets: DataFrame, new_days: int = 90) -> tuple[DataFrame
     """Bookings split by date: older ones labelled (1 = cancelled, not valid) for training, those of
     the last `new_days` days to score."""
     b = booking_history(_bookings(tickets))
-    b = b.withColumn("label", (1 - F.col("is_valid")).cast("double"))
+    b = materialize(tickets.sparkSession, b.withColumn("label", (1 - F.col("is_valid")).cast("double")), "booking-history")
     cutoff = F.date_sub(F.lit(_latest_date(tickets)), new_days)
     return b.where(F.col("booking_date") <= cutoff), b.where(F.col("booking_date") > cutoff)
 

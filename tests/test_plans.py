@@ -5,6 +5,7 @@ from farebook.plans.refresh import relabel_diff
 from farebook.plans.report import purchase_report
 from farebook.operators.customers import customer_dim
 from farebook.operators.destinations import cleaned_tickets
+from farebook.operators.models import cancellation_sets
 from farebook.operators.quality import orphan_tickets
 from farebook.sources.tables import read_table
 from tests.conftest import data_dir
@@ -57,3 +58,8 @@ def test_clean_tickets_are_not_dealt_by_destination(spark):
         assert "SortMergeJoin" not in _plan(cleaned_tickets(read_table(spark, data_dir("sf0.001"), "tickets")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_training_and_scoring_read_the_written_bookings(spark):
+    for part in cancellation_sets(read_table(spark, data_dir("sf0.001"), "tickets")):
+        assert "booking-history" in part.inputFiles()[0]
