@@ -34,7 +34,7 @@ from farebook.schema import (
     STATUS_APPROVED,
     STATUS_CANCELED,
 )
-from farebook.sources.tables import drop_materialized, materialize, publish_table
+from farebook.sources.tables import dealt_by, drop_materialized, materialize, publish_table
 
 
 def purchase_group_stats(
@@ -57,7 +57,7 @@ def purchase_groups(sales: DataFrame, approved: str = STATUS_APPROVED, canceled:
 
 def grouped_by_booking(sales: DataFrame, stats: dict[str, Column]) -> DataFrame:
     """Purchase rows with the given statistics, all those of a booking in one task."""
-    booked = fill_destination(sales).repartition(*BOOKING_KEYS)
+    booked = dealt_by(fill_destination(sales), *BOOKING_KEYS)
     return booked.groupBy(*PURCHASE_KEYS).agg(*[c.alias(name) for name, c in stats.items()])
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Bytes of input files for each task of a shuffle, about a quarter of a million tickets.
+TASK_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table stored as `<folder>/<name>.parquet`."""
@@ -72,6 +75,25 @@ def drop_materialized(spark: SparkSession, df: DataFrame) -> None:
         p.getFileSystem(conf).delete(p, True)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share `rows`, so that none holds more than a small part of the files read for them.
+
+    Read off the files' sizes, so no job runs for it; at least as many as can run at once."""
+    spark = rows.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in rows.inputFiles()]
+    size = sum(p.getFileSystem(conf).getFileStatus(p).getLen() for p in paths)
+    return max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+
+
+def dealt_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal rows to tasks by `keys`, to more tasks the more there are.
+
+    Without a number of its own, adaptive execution joins the parts of a shuffle up to a size that holds
+    millions of narrow rows, which a task then sorts or groups at once."""
+    return rows.repartition(tasks_for(rows), *keys)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
