@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from farebook.plans.purchases import purchase_groups
+from farebook.operators.models import first_purchases
+from farebook.plans import refresh
+from farebook.plans.purchases import purchase_groups, purchases
 from farebook.sources import tables
+from farebook.streaming.jobs import append_history
 from tests.replay import made_up_tickets, ticket_frame
 
 
@@ -27,3 +30,7 @@ def test_purchase_rows_are_grouped_in_as_many_tasks_as_the_tickets_need(spark, t
     monkeypatch.setattr(tables, "TASK_BYTES", 500)
     groups = purchase_groups(tickets).withColumn("task", F.spark_partition_id())
     assert groups.select("task").distinct().count() > 10
+
+
+def _most_in_a_file(rows):
+    return max(r["count"] for r in rows.groupBy(F.input_file_name()).count().collect())
