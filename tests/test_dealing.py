@@ -34,3 +34,13 @@ def test_purchase_rows_are_grouped_in_as_many_tasks_as_the_tickets_need(spark, t
 
 def _most_in_a_file(rows):
     return max(r["count"] for r in rows.groupBy(F.input_file_name()).count().collect())
+
+
+def test_rows_of_a_large_customer_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    busy = ticket_frame(spark, made_up_tickets(400, 4)).withColumn("customer_id", F.lit(7).cast("bigint"))
+    tickets = _stored(spark, str(tmp_path / "tickets"), busy.coalesce(1))
+    monkeypatch.setattr(tables, "TASK_BYTES", 20)
+    append_history(tickets, str(tmp_path / "history"), 0)
+    history = spark.read.parquet(str(tmp_path / "history"))
+    assert history.count() == tickets.count()
+    assert _most_in_a_file(history) < tickets.count() / 2
