@@ -44,3 +44,13 @@ def test_rows_of_a_large_customer_are_written_by_several_tasks(spark, tmp_path,
     history = spark.read.parquet(str(tmp_path / "history"))
     assert history.count() == tickets.count()
     assert _most_in_a_file(history) < tickets.count() / 2
+
+
+def test_a_large_month_is_exported_by_several_tasks(spark, tmp_path, monkeypatch):
+    rows = ticket_frame(spark, made_up_tickets(400, 5)).withColumn("purchase_month", F.lit("01/2024"))
+    report = purchases(rows).withColumn("age_band", F.lit(None).cast("string"))
+    report = _stored(spark, str(tmp_path / "report"), report.coalesce(1))
+    monkeypatch.setattr(tables, "TASK_BYTES", 20)
+    exported = refresh.export_report_by_month(spark, report, str(tmp_path / "export"))
+    assert exported.count() == report.count()
+    assert _most_in_a_file(exported) < report.count() / 2
