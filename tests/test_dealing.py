@@ -54,3 +54,15 @@ def test_a_large_month_is_exported_by_several_tasks(spark, tmp_path, monkeypatch
     exported = refresh.export_report_by_month(spark, report, str(tmp_path / "export"))
     assert exported.count() == report.count()
     assert _most_in_a_file(exported) < report.count() / 2
+
+
+def test_a_first_withdrawal_groups_the_tickets_once(spark, tmp_path, monkeypatch):
+    tickets, grouped = ticket_frame(spark, made_up_tickets(200, 6)), []
+    for place in ("farebook.plans.purchases", "farebook.plans.refresh"):
+        once = getattr(refresh, "grouped_by_booking")
+        monkeypatch.setattr(f"{place}.grouped_by_booking", lambda *a, once=once: grouped.append(1) or once(*a))
+    load = ("2024-01-20 00:00:00", "2024-03-01 00:00:00")
+    got = refresh.withdraw_ticket_load(spark, tickets, str(tmp_path / "purchases"), *load)
+    left = tickets.where(~F.col("landed_at").between(*[F.lit(at).cast("timestamp") for at in load]) | (F.col("landed_at") == F.lit(load[1]).cast("timestamp")))
+    assert len(grouped) == 1
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, purchases(left).collect()))
