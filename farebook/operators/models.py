@@ -153,14 +153,13 @@ def first_purchases(tickets: DataFrame, profiles: DataFrame) -> DataFrame:
     valid = _bookings(tickets).where(F.col("is_valid") == 1)
     order = Window.partitionBy("customer_id").orderBy("booking_date", "booking_ref")
     ranked = valid.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= 2)
-    firsts = ranked.where(F.col("_n") == 1).drop("_n")
-    seconds = ranked.where(F.col("_n") == 2).select("customer_id", F.col("booking_date").alias("second_date"))
+    # Both bookings stand side by side in the same task, so the second date needs no join.
+    firsts = ranked.withColumn("second_date", F.lead("booking_date").over(order)).where(F.col("_n") == 1).drop("_n")
     signups = profiles.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("signup_date").alias("_signup")
     )
     return (
-        firsts.join(seconds, "customer_id", "left")
-        .join(registered_bands(profiles), "customer_id", "left")
+        firsts.join(registered_bands(profiles), "customer_id", "left")
         .join(signups, "customer_id", "left")
         .withColumn("age_band", F.coalesce("age_band", F.lit("unregistered")))
         .withColumn("signup_days", F.coalesce(F.datediff("booking_date", "_signup"), F.lit(-1)).cast("double"))

@@ -66,3 +66,10 @@ def test_a_first_withdrawal_groups_the_tickets_once(spark, tmp_path, monkeypatch
     left = tickets.where(~F.col("landed_at").between(*[F.lit(at).cast("timestamp") for at in load]) | (F.col("landed_at") == F.lit(load[1]).cast("timestamp")))
     assert len(grouped) == 1
     assert sorted(map(repr, got.collect())) == sorted(map(repr, purchases(left).collect()))
+
+
+def test_first_and_second_purchase_are_found_without_a_join(spark):
+    tickets = ticket_frame(spark, made_up_tickets(50, 7))
+    profiles = spark.createDataFrame([], "customer_id long, signup_date date, signup_month string, age int")
+    plan = first_purchases(tickets, profiles)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join") == 2
