@@ -31,10 +31,9 @@ def deleted_customers(updates: DataFrame) -> DataFrame:
 def _replace_slices(rows: DataFrame, location: str) -> None:
     """Put `rows` in place of the slices that they belong to, and leave all others.
 
-    A large slice is split over several files. Written by path, as `insertInto` takes no overwrite mode of
-    its own and would clear the whole table."""
-    spread = rows.hint("rebalance", F.col(SLICE))
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SLICE).parquet(location)
+    Written by path, as `insertInto` takes no overwrite mode of its own and would clear the whole table. The rows
+    may come from the same slices: new files take their place only once all are written."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SLICE).parquet(location)
 
 
 def sliced_table(spark: SparkSession, database: str, table: str, columns) -> str:
@@ -52,7 +51,21 @@ def publish_sliced(spark: SparkSession, rows: DataFrame, database: str, table: s
         return
     own = F.pmod(F.xxhash64("customer_id"), F.lit(slices)).cast("int").alias(SLICE)
     typed = [F.col(c).cast(t).alias(c) for c, t in columns]
-    _replace_slices(rows.select(*typed, own), location)
+    # A large slice is split over several files.
+    _replace_slices(rows.select(*typed, own).hint("rebalance", F.col(SLICE)), location)
+
+
+def _rewrite_slices(spark: SparkSession, remaining: DataFrame, location: str, slices: int) -> None:
+    """Write what remains of stored slices in their place, without moving or sorting it.
+
+    A task reads whole files or parts of them, each of one slice, so it only needs a file open for each of these."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, slices)
+    try:
+        _replace_slices(remaining, location)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def slices_holding(spark: SparkSession, name: str, customers: DataFrame) -> list[int]:
@@ -71,11 +84,8 @@ def erase_customers(spark: SparkSession, database: str, table: str, columns, cus
     if touched:
         stored = spark.table(name)
         held = stored.where(F.col(SLICE).isin(touched))
-        # Spark overwrites no table that the same query reads.
         remaining = held.join(customers, "customer_id", "left_anti").select(*stored.columns)
-        remaining = materialize(spark, remaining, "remaining-rows")
-        _replace_slices(remaining, table_location(spark, database, table))
-        drop_materialized(spark, remaining)
+        _rewrite_slices(spark, remaining, table_location(spark, database, table), len(touched))
         spark.catalog.refreshTable(name)
         # A slice of which nothing remains got no new files, so its old ones are still there.
         nothing = spark.createDataFrame([], stored.drop(SLICE).schema)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from farebook.operators.customers import customer_dim
+from farebook.plans import erasure
 from farebook.plans.erasure import SLICE, erase_customers, erase_deleted_customers, sliced_table
 from farebook.plans.purchases import purchases
 from farebook.schema import PURCHASES_TABLE_COLUMNS
@@ -60,3 +61,14 @@ def test_untouched_slices_keep_their_files_and_emptied_ones_lose_them(spark, gol
     assert list(slice_of.values()).count(slice_of[5]) == 1
     assert files(spark, "erasure_slices", "purchases") == kept and len(kept) < len(before)
     assert erase_customers(spark, "erasure_slices", "purchases", PURCHASES_TABLE_COLUMNS, gone) == []
+
+
+def test_remaining_rows_are_written_straight_from_the_table(spark, golden_sales, golden_customers, monkeypatch):
+    erase_deleted_customers(spark, golden_sales, golden_customers, changes(spark, []), "erasure_straight", slices=3)
+    replaced, replace = [], erasure._replace_slices
+    monkeypatch.setattr(erasure, "_replace_slices", lambda rows, to: replaced.extend(rows.inputFiles()) or replace(rows, to))
+    before = bag(spark.table("erasure_straight.purchases"))
+    gone = spark.createDataFrame([(2,), (5,)], "customer_id long")
+    erase_customers(spark, "erasure_straight", "purchases", PURCHASES_TABLE_COLUMNS, gone)
+    assert replaced and all("erasure_straight.db/purchases/" in f for f in replaced)
+    assert bag(spark.table("erasure_straight.purchases")) == [r for r in before if r[0] not in (2, 5)]
