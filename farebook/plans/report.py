@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebook.functions.columns import age_band
+from farebook.operators.large_accounts import join_customers
 from farebook.plans.customers import base_customers, utc_day, valid_changes, winning_changes
 from farebook.schema import REPORT_COLUMNS
-from farebook.sources.tables import materialize
+from farebook.sources.tables import materialize, tasks_for
 
 
 def since_year(purchases: DataFrame, min_year: int) -> DataFrame:
     return purchases.where(F.col("purchase_date") >= F.make_date(F.lit(min_year), F.lit(1), F.lit(1)))
 
 
-def purchase_report(purchases: DataFrame, customer_dim: DataFrame, min_year: int | None = 2024) -> DataFrame:
+def purchase_report(
+    purchases: DataFrame, customer_dim: DataFrame, min_year: int | None = 2024, large: list[int] | None = None
+) -> DataFrame:
     """Purchases dated on or after 1 January of `min_year`, left-joined to the dimension.
 
     The year test compares dates, so over the published purchases table it reaches the Parquet scan as
     a pushed filter; labels were computed on all history before the filter. A customer present k times in the dimension gives
     k rows; no match or a NULL customer gives one row with a NULL band. With `min_year` None
-    every purchase row is reported, undated ones included.
+    every purchase row is reported, undated ones included. `large` are the accounts whose rows are too many for
+    one task (`large_accounts`).
     """
     facts = purchases if min_year is None else since_year(purchases, min_year)
-    bands = customer_dim.select(F.col("customer_id").alias("_c_customer_id"), "age_band")
-    j = facts.join(bands, facts["customer_id"] == bands["_c_customer_id"], "left")
+    bands = customer_dim.where("customer_id is not null").select("customer_id", "age_band")
+    j = join_customers(facts, bands, large or [], tasks=tasks_for(facts))
     return j.select(*REPORT_COLUMNS)
 
 

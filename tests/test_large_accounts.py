@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from farebook.operators.large_accounts import join_customers, large_accounts
 from farebook.plans.purchases import purchase_groups, purchases, with_bookings
+from farebook.plans.report import purchase_report
 from tests.replay import made_up_tickets, replayed_purchases, ticket_frame
 
 
@@ -39,3 +40,19 @@ def test_purchases_with_large_accounts_equal_the_replayed_rules(spark, monkeypat
     tickets = made_up_tickets(150, 5, no_sale_id=0.2)
     got = {tuple(r)[:6]: tuple(r)[6:] for r in purchases(ticket_frame(spark, tickets)).collect()}
     assert got == replayed_purchases(tickets)
+
+
+def test_reported_rows_of_a_large_account_are_joined_in_several_tasks(spark, tmp_path):
+    # made-up tickets, all of one account
+    tickets = ticket_frame(spark, made_up_tickets(400, 8)).withColumn("customer_id", F.lit(7).cast("bigint"))
+    purchases(tickets).write.parquet(str(tmp_path / "purchases"))
+    facts = spark.read.parquet(str(tmp_path / "purchases"))
+    dim = spark.createDataFrame([(7, "18-29"), (7, "30-39"), (None, "+60")], "customer_id long, age_band string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = purchase_report(facts, dim, None, [7]).withColumn("task", F.spark_partition_id())
+        counts = {r["task"]: r["count"] for r in report.groupBy("task").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert sum(counts.values()) == 2 * facts.count() and len(counts) > 1
