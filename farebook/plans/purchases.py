@@ -34,7 +34,7 @@ from farebook.schema import (
     STATUS_APPROVED,
     STATUS_CANCELED,
 )
-from farebook.sources.tables import dealt_by, drop_materialized, materialize, publish_table
+from farebook.sources.tables import dealt_by, drop_materialized, materialize, publish_table, tasks_for
 
 
 def purchase_group_stats(
@@ -138,8 +138,10 @@ def customer_outcomes(rows: DataFrame, states: tuple[str, ...] = ("",), also: di
 def with_outcomes(rows: DataFrame, states: tuple[str, ...] = ("",), also: dict[str, Column] | None = None) -> DataFrame:
     """Rows of `with_bookings` with the first-purchase flag and the customer's total, for each state.
 
-    `also` names further aggregates over a customer's rows, NULL where there is no customer."""
-    joined = join_customers(rows, customer_outcomes(rows, states, also), large_accounts(rows))
+    `also` names further aggregates over a customer's rows, NULL where there is no customer. More rows are joined in more
+    tasks; with the session's number of shuffle partitions, each would sort more of them the more there are."""
+    customers = customer_outcomes(rows, states, also)
+    joined = join_customers(rows, customers, large_accounts(rows), tasks=tasks_for(rows, parts=4))
     flags = {}
     for s in states:
         tied, first = F.col(f"{s}_of_tied"), F.col(f"{s}_booking_order") == F.col(f"{s}_first_order")

@@ -75,15 +75,16 @@ def drop_materialized(spark: SparkSession, df: DataFrame) -> None:
         p.getFileSystem(conf).delete(p, True)
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, parts: int = 1) -> int:
     """How many tasks should share `rows`, so that none holds more than a small part of the files read for them.
 
-    Read off the files' sizes, so no job runs for it; at least as many as can run at once."""
+    Read off the files' sizes, so no job runs for it; at least as many as can run at once. `parts` of TASK_BYTES go to
+    each task, more than one where every task writes a file of a published table."""
     spark = rows.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in rows.inputFiles()]
     size = sum(p.getFileSystem(conf).getFileStatus(p).getLen() for p in paths)
-    return max(spark.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return max(spark.sparkContext.defaultParallelism, -(-size // (parts * TASK_BYTES)))
 
 
 def dealt_by(rows: DataFrame, *keys: str | Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from farebook.operators.models import first_purchases
 from farebook.plans import refresh
-from farebook.plans.purchases import purchase_groups, purchases
+from farebook.plans.purchases import purchase_groups, purchases, written_purchase_groups
 from farebook.sources import tables
 from farebook.streaming.jobs import append_history
 from tests.replay import made_up_tickets, ticket_frame
@@ -32,6 +32,21 @@ def test_purchase_rows_are_grouped_in_as_many_tasks_as_the_tickets_need(spark, t
     assert groups.select("task").distinct().count() > 10
 
 
+def test_purchase_rows_are_joined_to_customers_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    many = ticket_frame(spark, made_up_tickets(400, 9)).withColumn("customer_id", F.col("sale_id") % 200)
+    groups = written_purchase_groups(many)
+    monkeypatch.setattr(tables, "TASK_BYTES", 100)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = purchases(many, groups=groups).withColumn("task", F.spark_partition_id())
+        counts = {r["task"]: r["count"] for r in labelled.groupBy("task").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert sum(counts.values()) == groups.count()
+    assert len(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _most_in_a_file(rows):
     return max(r["count"] for r in rows.groupBy(F.input_file_name()).count().collect())
 
